@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.operators.metrics import rmse
+from starforge.operators import metrics
 from starforge.plans import features as feat
 from starforge.plans.outputs import output_path
 from starforge.sources import sinks
@@ -77,4 +77,4 @@ def mean_baseline_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     rated = feat.training_ratings(t.ratings, t.reviewers, t.businesses)
     train_mean = rated.agg(F.avg("stars")).first()[0]
     scored = t.holdout_pairs.select("stars", F.lit(train_mean).cast("double").alias("prediction"))
-    return rmse(scored).select(F.lit(train_mean).cast("double").alias("train_mean"), "n", "rmse")
+    return metrics.rmse(scored).select(F.lit(train_mean).cast("double").alias("train_mean"), "n", "rmse")
