@@ -17,9 +17,14 @@ def invalid_reason(stars: Column) -> Column:
             .when((stars < F.lit(MIN_STARS)) | (stars > F.lit(MAX_STARS)), F.lit(REASON_RANGE)))
 
 
+def is_valid(stars: Column) -> Column:
+    """A plain range predicate, so the Parquet scan can push it down."""
+    return stars.isNotNull() & (stars >= F.lit(MIN_STARS)) & (stars <= F.lit(MAX_STARS))
+
+
 def valid_ratings(ratings: DataFrame) -> DataFrame:
     """Rows whose stars is a number between 1 and 5 inclusive."""
-    return ratings.where(invalid_reason(F.col("stars")).isNull())
+    return ratings.where(is_valid(F.col("stars")))
 
 
 def quarantined_ratings(ratings: DataFrame) -> DataFrame:

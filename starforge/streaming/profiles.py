@@ -9,13 +9,13 @@ from starforge.operators.joins import join_dimension, known_keys
 from starforge.plans.outputs import output_path
 from starforge.sources.readers import read_table
 from starforge.streaming.common import batch_upsert_writer, latest_per_key, read_stream, run_to_end
-from starforge.streaming.ratings import LATE_TOLERANCE, valid_unique_ratings
+from starforge.streaming.ratings import valid_unique_ratings
 
 _STATE_COLUMNS = ["n_ratings", "min_stars", "max_stars", "sq_dev_sum"]
 
 
 def running_profiles(ratings: DataFrame, reviewers: DataFrame, businesses: DataFrame,
-                     late_tolerance: str = LATE_TOLERANCE) -> DataFrame:
+                     late_tolerance: str | None = None) -> DataFrame:
     """Streaming per-user count, min, max and squared-deviation sum of valid,
     de-duplicated ratings of known users and businesses.  The reviewer and
     business tables are static lookups joined to each micro-batch."""

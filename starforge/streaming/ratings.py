@@ -6,24 +6,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.operators.ratings import invalid_reason
+from starforge.operators.ratings import invalid_reason, is_valid
 from starforge.plans.outputs import output_path
 from starforge.sources.schemas import RATINGS
 from starforge.streaming.common import event_time, read_stream, run_to_end
 
-# How much older than the newest rating seen a rating may arrive and still
-# be de-duplicated and kept; ratings arrive up to 90 days late.
-LATE_TOLERANCE = "91 days"
-
-
-def valid_unique_ratings(stream: DataFrame, late_tolerance: str = LATE_TOLERANCE) -> DataFrame:
+def valid_unique_ratings(stream: DataFrame, late_tolerance: str | None = None) -> DataFrame:
     """Valid ratings with repeated review_ids dropped.
 
-    The de-duplication state for a review id is kept until the watermark
-    passes its rating time plus ``late_tolerance``, so state stays bounded
-    while copies and late rows within the tolerance are handled exactly.
+    By default the stream keeps one state entry per review id seen (in the
+    state store, partitioned by review id across tasks), so a copy is
+    dropped however late it comes and no row is ever discarded for being
+    late: the tables promise nothing about arrival order.  With
+    ``late_tolerance`` (for example ``"91 days"``) the state is bounded
+    instead: a review id is forgotten once the watermark passes its rating
+    time plus the tolerance, and rows older than the watermark are dropped.
     """
-    valid = stream.where(invalid_reason(F.col("stars")).isNull())
+    valid = stream.where(is_valid(F.col("stars")))
+    if late_tolerance is None:
+        return valid.dropDuplicates(["review_id"])
     return (valid.withColumn("_event_time", event_time("rated_at"))
             .withWatermark("_event_time", late_tolerance)
             .dropDuplicatesWithinWatermark(["review_id"])
@@ -38,7 +39,7 @@ def quarantine(stream: DataFrame) -> DataFrame:
 
 def ingest_rating_stream(spark: SparkSession, stream: DataFrame, clean_path: str,
                          quarantine_path: str, checkpoint_path: str,
-                         late_tolerance: str = LATE_TOLERANCE, available_now: bool = True):
+                         late_tolerance: str | None = None, available_now: bool = True):
     """Start (and with ``available_now`` drain) the clean and quarantine
     streams; both append through the file sink's exactly-once commit log."""
     clean = (valid_unique_ratings(stream, late_tolerance).writeStream.format("parquet")
