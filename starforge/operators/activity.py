@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import join_dimension
+from starforge.operators.joins import join_aggregate
 
 
 def checkin_slots(checkins: DataFrame) -> DataFrame:
@@ -45,8 +45,8 @@ def activity_counts(businesses: DataFrame, checkins: DataFrame, tips: DataFrame,
     """Check-in slots, tips and photos for every business; 0 when none."""
     counts = tip_photo_counts(tips, photos)
     base = businesses.select("business_id")
-    out = join_dimension(base, checkin_slots(checkins), "business_id", "left")
-    out = join_dimension(out, counts, "business_id", "left")
+    out = join_aggregate(base, checkin_slots(checkins), "business_id", "left")
+    out = join_aggregate(out, counts, "business_id", "left")
     return out.select(
         "business_id",
         F.coalesce("checkin_slots", F.lit(0)).cast("bigint").alias("checkin_slots"),

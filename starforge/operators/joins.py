@@ -34,27 +34,56 @@ def row_width(df: DataFrame) -> int | None:
     return total
 
 
-def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
-    """True when the frame provably fits ``max_bytes`` as a broadcast table."""
+def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES,
+                   rows_bound: DataFrame | None = None) -> bool:
+    """True when the frame provably fits ``max_bytes`` as a broadcast table.
+
+    ``rows_bound`` is a cheaper frame with at least as many rows as ``df``
+    (for example the source table a per-key feature table was derived
+    from); counting it avoids running ``df``'s own plan just to size it.
+    """
     width = row_width(df)
     if width is None:
         return False
     max_rows = max_bytes // width
-    return df.limit(max_rows + 1).count() <= max_rows
+    counted = df if rows_bound is None else rows_bound
+    return counted.limit(max_rows + 1).count() <= max_rows
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on: str | list[str], how: str = "left",
-                   max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+                   max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+                   rows_bound: DataFrame | None = None) -> DataFrame:
     """Join a fact table to a dimension keyed by ``on``.
 
     The dimension must have unique keys; the join then never multiplies fact
     rows.  It is broadcast when provably small, otherwise shuffled.
     """
-    if fits_broadcast(dim, max_broadcast_bytes):
+    if fits_broadcast(dim, max_broadcast_bytes, rows_bound):
         dim = F.broadcast(dim)
     return fact.join(dim, on=on, how=how)
 
 
+def keep_known(fact: DataFrame, dim: DataFrame, key: str,
+               max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Fact rows whose ``key`` is in the dimension (a left-semi join, which
+    never multiplies rows, so the dimension needs no de-duplication)."""
+    keys = dim.select(key)
+    if fits_broadcast(keys, max_broadcast_bytes):
+        keys = F.broadcast(keys)
+    return fact.join(keys, on=key, how="left_semi")
+
+
+def join_aggregate(left: DataFrame, aggregated: DataFrame, on: str | list[str],
+                   how: str = "left") -> DataFrame:
+    """Join a per-key aggregate, unique on ``on``, without sizing it first.
+
+    The aggregate's size is only known after its shuffle, so the choice of
+    join is left to adaptive execution, which turns the join into a
+    broadcast join at run time when the aggregate's measured size is small.
+    """
+    return left.join(aggregated, on=on, how=how)
+
+
 def known_keys(dim: DataFrame, key: str, flag: str) -> DataFrame:
     """``(key, flag=True)`` for every distinct non-NULL key of a dimension."""
     return dim.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
@@ -63,5 +92,6 @@ def known_keys(dim: DataFrame, key: str, flag: str) -> DataFrame:
 def with_known_flag(fact: DataFrame, dim: DataFrame, key: str, flag: str,
                     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Add a boolean ``flag``: whether the fact row's key is in the dimension."""
-    joined = join_dimension(fact, known_keys(dim, key, flag), key, "left", max_broadcast_bytes)
+    joined = join_dimension(fact, known_keys(dim, key, flag), key, "left", max_broadcast_bytes,
+                            rows_bound=dim.select(key))
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

@@ -34,14 +34,22 @@ def quarantined_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def distinct_reviews(ratings: DataFrame) -> DataFrame:
-    """One row per review_id; copies sharing an id are identical.
-
-    Planned as a hash aggregate with partial aggregation, so a review id
-    delivered many times collapses before the shuffle.
+    """One row per review_id.
+
+    Rows sharing a review_id are identical copies, so dropping rows equal
+    in every column keeps exactly one per id.  All columns are grouping
+    keys, which plans as a hash aggregate with partial aggregation: a
+    review delivered many times collapses before the shuffle.
+    (``dropDuplicates(["review_id"])`` would need a sort-based aggregate to
+    carry the other string columns.)
     """
-    return ratings.dropDuplicates(["review_id"])
+    return ratings.distinct()
 
 
-def clean_ratings(ratings: DataFrame) -> DataFrame:
-    """Valid ratings, one row per review_id."""
-    return distinct_reviews(valid_ratings(ratings))
+def clean_ratings(ratings: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Valid ratings, one row per review_id, projected to ``columns``
+    (which must include review_id) before de-duplication."""
+    valid = valid_ratings(ratings)
+    if columns is not None:
+        valid = valid.select(*columns)
+    return distinct_reviews(valid)

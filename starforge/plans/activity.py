@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators import activity as act
 from starforge.operators import integrity
-from starforge.operators.joins import join_dimension
+from starforge.operators.joins import join_aggregate
 from starforge.sources.readers import read_table
 
 
@@ -15,7 +15,7 @@ def checkin_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check-in slot entries per business; 0 without a check-in record."""
     businesses = read_table(spark, tables_dir, "businesses").select("business_id")
     slots = act.checkin_slots(read_table(spark, tables_dir, "checkins"))
-    return join_dimension(businesses, slots, "business_id", "left").select(
+    return join_aggregate(businesses, slots, "business_id", "left").select(
         "business_id", F.coalesce("checkin_slots", F.lit(0)).cast("bigint").alias("checkin_slots"))
 
 

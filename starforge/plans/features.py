@@ -20,13 +20,15 @@ from starforge.functions.numeric import or_zero
 from starforge.operators import categories as cat_ops
 from starforge.operators import hours as hours_ops
 from starforge.operators.activity import checkin_slots, tip_photo_counts
-from starforge.operators.joins import join_dimension, known_keys
+from starforge.operators.joins import join_aggregate, join_dimension, keep_known
 from starforge.operators.profiles import PROFILE_COLUMNS, user_rating_profile
 from starforge.operators.ratings import clean_ratings
 
 REVIEWER_COLUMNS = ["average_stars", "client_review_count", "useful", "funny", "cool", "fans",
                     "compliment_note", "compliment_hot"]
 
+RATING_COLUMNS = ["review_id", "user_id", "business_id", "stars"]
+
 CATEGORY_COLUMNS = [f"business_cat_{i}" for i in range(1, cat_ops.TOP_K + 1)]
 
 BUSINESS_COLUMNS = [
@@ -103,8 +105,8 @@ def business_feature_table(businesses: DataFrame, checkins: DataFrame, tips: Dat
         filled(H.days_open(hours).cast("double"), fills.days_open_fill).alias("days_open_f"),
         *[c.alias(n) for n, c in C.multi_hot(F.col("categories"), artefacts.vocabulary).items()],
     )
-    out = join_dimension(own, checkin_slots(checkins), "business_id", "left")
-    out = join_dimension(out, tip_photo_counts(tips, photos), "business_id", "left")
+    out = join_aggregate(own, checkin_slots(checkins), "business_id", "left")
+    out = join_aggregate(out, tip_photo_counts(tips, photos), "business_id", "left")
     zero = F.lit(0).cast("bigint")
     return out.select(
         "business_id",
@@ -123,10 +125,9 @@ def reviewer_features(reviewers: DataFrame) -> DataFrame:
 def training_ratings(ratings: DataFrame, reviewers: DataFrame, businesses: DataFrame) -> DataFrame:
     """Valid ratings, one per review_id, whose user and business are known,
     with the reviewer's ``average_stars``."""
-    rated = clean_ratings(ratings).select("review_id", "user_id", "business_id", "stars")
+    rated = clean_ratings(ratings, RATING_COLUMNS)
     rated = join_dimension(rated, reviewers.select("user_id", "average_stars"), "user_id", "inner")
-    return join_dimension(rated, known_keys(businesses, "business_id", "_b").drop("_b"),
-                          "business_id", "inner")
+    return keep_known(rated, businesses, "business_id")
 
 
 def training_profiles(ratings: DataFrame, reviewers: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -144,28 +145,32 @@ def training_table(ratings: DataFrame, reviewers: DataFrame, business_features:
     the user id, rather than computed with a window, so a very active user
     never forces all of its rows through one task.
     """
-    rated = clean_ratings(ratings).select("review_id", "user_id", "business_id", "stars")
+    rated = clean_ratings(ratings, RATING_COLUMNS)
     out = join_dimension(rated, reviewer_features(reviewers), "user_id", "inner")
-    out = join_dimension(out, business_features, "business_id", "inner")
-    out = join_dimension(out, training_profiles(ratings, reviewers, businesses), "user_id", "inner")
+    out = join_dimension(out, business_features, "business_id", "inner",
+                         rows_bound=businesses.select("business_id"))
+    out = join_aggregate(out, training_profiles(ratings, reviewers, businesses), "user_id", "inner")
     return out.select("review_id", "user_id", "business_id", "stars", *REVIEWER_COLUMNS,
                       *BUSINESS_COLUMNS, *PROFILE_COLUMNS)
 
 
 def scoring_table(pairs: DataFrame, reviewers: DataFrame, business_features: DataFrame,
-                  profiles: DataFrame | None = None) -> DataFrame:
+                  profiles: DataFrame | None = None,
+                  businesses: DataFrame | None = None) -> DataFrame:
     """Every pair, repeats and unknown ids included, with left-joined
     reviewer, business and (optionally) profile columns.
 
     No default is applied to an unknown id: its columns stay NULL and are
-    filled only by the model's imputer.
+    filled only by the model's imputer.  ``businesses``, when given, bounds
+    the size of the business feature table for the broadcast decision.
     """
     out = pairs.select("user_id", "business_id", "stars")
     out = join_dimension(out, reviewer_features(reviewers), "user_id", "left")
-    out = join_dimension(out, business_features, "business_id", "left")
+    bound = businesses.select("business_id") if businesses is not None else None
+    out = join_dimension(out, business_features, "business_id", "left", rows_bound=bound)
     cols = ["user_id", "business_id", "stars", *REVIEWER_COLUMNS, *BUSINESS_COLUMNS]
     if profiles is not None:
-        out = join_dimension(out, profiles, "user_id", "left")
+        out = join_aggregate(out, profiles, "user_id", "left")
         cols += PROFILE_COLUMNS
     return out.select(*cols)
 

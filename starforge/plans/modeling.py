@@ -71,7 +71,8 @@ def score_pairs(t: Tables, saved: M.SavedModel, pairs: DataFrame | None = None)
     """``user_id, business_id, stars, prediction`` for every pair, with the
     saved vocabulary and fills (never recomputed)."""
     pairs = t.holdout_pairs if pairs is None else pairs
-    rows = feat.scoring_table(pairs, t.reviewers, business_features_with(t, saved.artefacts))
+    rows = feat.scoring_table(pairs, t.reviewers, business_features_with(t, saved.artefacts),
+                              businesses=t.businesses)
     return M.predict(saved.model, rows, ["user_id", "business_id", "stars"])
 
 

@@ -54,7 +54,7 @@ def scoring_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     artefacts = feat.compute_artefacts(t.businesses)
     profiles = feat.training_profiles(t.ratings, t.reviewers, t.businesses)
     return feat.scoring_table(t.holdout_pairs, t.reviewers, business_features_with(t, artefacts),
-                              profiles)
+                              profiles, t.businesses)
 
 
 def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,7 +95,7 @@ def _training_and_holdout(spark: SparkSession, tables_dir: str):
     training = feat.training_table(t.ratings, t.reviewers, bf, t.businesses)
     train = materialize(spark, training.select("review_id", F.col("stars").alias("label"),
                                                *feat.MODEL_FEATURES), "tuning_train")
-    holdout = feat.scoring_table(t.holdout_pairs, t.reviewers, bf).select(
+    holdout = feat.scoring_table(t.holdout_pairs, t.reviewers, bf, businesses=t.businesses).select(
         F.col("stars").alias("label"), *feat.MODEL_FEATURES)
     return train, holdout
 

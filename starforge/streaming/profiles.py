@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import join_dimension, known_keys
+from starforge.operators.joins import join_dimension, keep_known
 from starforge.plans.outputs import output_path
 from starforge.sources.readers import read_table
 from starforge.streaming.common import batch_upsert_writer, latest_per_key, read_stream, run_to_end
@@ -21,8 +21,7 @@ def running_profiles(ratings: DataFrame, reviewers: DataFrame, businesses: DataF
     business tables are static lookups joined to each micro-batch."""
     rated = valid_unique_ratings(ratings, late_tolerance)
     rated = join_dimension(rated, reviewers.select("user_id", "average_stars"), "user_id", "inner")
-    rated = join_dimension(rated, known_keys(businesses, "business_id", "_b").drop("_b"),
-                           "business_id", "inner")
+    rated = keep_known(rated, businesses, "business_id")
     dev = F.pow(F.col("stars") - F.col("average_stars"), 2)
     return rated.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_ratings"), F.min("stars").alias("min_stars"),
