@@ -7,7 +7,7 @@ space) and is otherwise kept as is: case and Unicode form are significant.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEPARATOR = ","
@@ -34,20 +34,26 @@ def pieces(categories: Column, trim: bool = False) -> Column:
     return F.when(has_categories(categories), parts).otherwise(F.array().cast("array<string>"))
 
 
-def multi_hot(categories: Column, vocabulary: list[str], width: int = 10,
-              trim: bool = False) -> dict[str, Column]:
-    """``business_cat_1..width``: 1 when a piece equals vocabulary entry i.
-
-    Pieces are matched untrimmed unless ``trim`` is set, so by default in
-    ``"Food, Bars"`` only ``Food`` can match.  A rank without a vocabulary
-    entry gives 0.
-    """
-    arr = pieces(categories, trim)
+def multi_hot(pieces_col: Column, vocabulary: list[str], width: int = 10) -> dict[str, Column]:
+    """``business_cat_1..width`` from a column of pieces (see :func:`pieces`):
+    1 when some piece equals vocabulary entry i, else 0.  A rank without a
+    vocabulary entry gives 0.  Pass a column, not an expression, so the
+    pieces are split once per row, not once per rank."""
     out = {}
     for i in range(width):
         name = f"business_cat_{i + 1}"
         if i < len(vocabulary):
-            out[name] = F.when(F.array_contains(arr, F.lit(vocabulary[i])), F.lit(1)).otherwise(F.lit(0))
+            out[name] = F.when(F.array_contains(pieces_col, F.lit(vocabulary[i])), F.lit(1)).otherwise(F.lit(0))
         else:
             out[name] = F.lit(0)
     return out
+
+
+def with_multi_hot(df: DataFrame, vocabulary: list[str], categories: str = "categories",
+                   trim: bool = False, width: int = 10) -> DataFrame:
+    """Add ``business_cat_1..width``.  Pieces are matched untrimmed unless
+    ``trim`` is set, so by default in ``"Food, Bars"`` only ``Food`` can
+    match."""
+    tmp = "__category_pieces"
+    staged = df.withColumn(tmp, pieces(F.col(categories), trim))
+    return staged.withColumns(multi_hot(F.col(tmp), vocabulary, width)).drop(tmp)

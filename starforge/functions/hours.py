@@ -7,12 +7,15 @@ way, replacing ``:`` by ``.`` and reading a decimal number, so ``9:30`` is
 Closing times past midnight are never wrapped.
 
 All per-business values are higher-order array expressions over the map's
-values: no explode, no shuffle, and the work stays in the JVM.
+values: no explode, no shuffle, and the work stays in the JVM.  They are
+built in stages (:func:`with_hours_features`): each intermediate array is
+a column of its own, so it is computed once per row instead of once per
+reference.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Tie rule for the most frequent closing time: when every tied value is later
@@ -27,7 +30,7 @@ def side(value: Column, index: int) -> Column:
 
 def legacy_time(text: Column) -> Column:
     """``"9:30"`` read as the number 9.3; NULL when it does not read."""
-    return F.regexp_replace(text, ":", ".").try_cast("double")
+    return F.replace(text, F.lit(":"), F.lit(".")).try_cast("double")
 
 
 def decimal_time(text: Column) -> Column:
@@ -41,48 +44,59 @@ def decimal_time(text: Column) -> Column:
                   hour.try_cast("double") + minute.try_cast("double") / F.lit(60.0)))
 
 
-def _reader(decimal_hours: bool):
-    return decimal_time if decimal_hours else legacy_time
-
-
 def side_values(hours: Column, index: int, decimal_hours: bool = False) -> Column:
     """Array of the readable opening (0) or closing (1) times of all entries."""
-    read = _reader(decimal_hours)
+    read = decimal_time if decimal_hours else legacy_time
     values = F.transform(F.map_values(hours), lambda v: read(side(v, index)))
     return F.filter(values, lambda x: x.isNotNull())
 
 
 def mean_of(values: Column) -> Column:
-    """Mean of a double array; NULL for an empty or NULL array."""
+    """Mean of a double array column; NULL for an empty or NULL array."""
     total = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
     return F.when(F.size(values) > 0, total / F.size(values))
 
 
-def tie_broken_mode(values: Column) -> Column:
-    """Most frequent value of an array; on a tie the largest tied value when
-    all tied values exceed :data:`LATE_CLOSING_HOUR`, else the smallest.
+def value_counts(values: Column) -> Column:
+    """Array of ``struct(value, n)``: each distinct value and its count.
 
     Quadratic in the array length, which is at most one entry per day.
     """
-    counts = F.transform(values, lambda x: F.size(F.filter(values, lambda y: y == x)))
-    top = F.array_max(counts)
-    tied = F.array_distinct(F.filter(values, lambda x: F.size(F.filter(values, lambda y: y == x)) == top))
-    return (F.when(F.size(values) == 0, F.lit(None).cast("double"))
-            .when(F.array_min(tied) > F.lit(LATE_CLOSING_HOUR), F.array_max(tied))
-            .otherwise(F.array_min(tied)))
-
+    return F.transform(F.array_distinct(values), lambda v: F.struct(
+        v.alias("value"), F.size(F.filter(values, lambda x: x == v)).alias("n")))
 
-def opening_time(hours: Column, decimal_hours: bool = False) -> Column:
-    """Mean opening time over the listed days; NULL without readable hours."""
-    return mean_of(side_values(hours, 0, decimal_hours))
 
+def tie_broken_mode(counts: Column, top: Column) -> Column:
+    """Mode from :func:`value_counts` and its largest count ``top``.
 
-def closing_time(hours: Column, decimal_hours: bool = False) -> Column:
-    """Most frequent closing time with the tie rule; NULL without readable hours."""
-    return tie_broken_mode(side_values(hours, 1, decimal_hours))
+    On a tie, the largest tied value when every tied value exceeds
+    :data:`LATE_CLOSING_HOUR`, else the smallest.  NULL without values.
+    """
+    tied = F.transform(F.filter(counts, lambda c: c["n"] == top), lambda c: c["value"])
+    return (F.when(F.array_min(tied) > F.lit(LATE_CLOSING_HOUR), F.array_max(tied))
+            .otherwise(F.array_min(tied)))
 
 
 def days_open(hours: Column) -> Column:
     """Number of listed days, malformed entries included; NULL for no hours."""
     n = F.size(hours)
     return F.when(n > 0, n.cast("bigint"))
+
+
+def with_hours_features(df: DataFrame, hours: str = "hours", decimal_hours: bool = False,
+                        opening: str = "opening_time", closing: str = "closing_time",
+                        days: str | None = "days_open") -> DataFrame:
+    """Add the mean opening time, the most frequent closing time (tie rule
+    above) and, unless ``days`` is None, the number of listed days."""
+    tmp = {k: f"__hours_{k}" for k in ("opens", "closes", "counts", "top")}
+    staged = df.withColumns({
+        tmp["opens"]: side_values(F.col(hours), 0, decimal_hours),
+        tmp["closes"]: side_values(F.col(hours), 1, decimal_hours),
+    }).withColumn(tmp["counts"], value_counts(F.col(tmp["closes"])))
+    staged = staged.withColumn(
+        tmp["top"], F.array_max(F.transform(F.col(tmp["counts"]), lambda c: c["n"])))
+    out = {opening: mean_of(F.col(tmp["opens"])),
+           closing: tie_broken_mode(F.col(tmp["counts"]), F.col(tmp["top"]))}
+    if days is not None:
+        out[days] = days_open(F.col(hours))
+    return staged.withColumns(out).drop(*tmp.values())

@@ -65,5 +65,6 @@ def collect_vocabulary(top: DataFrame) -> list[str]:
 def category_multi_hot(businesses: DataFrame, vocabulary: list[str], trim: bool = False,
                        width: int = TOP_K) -> DataFrame:
     """``business_id, business_cat_1..width`` for every business."""
-    cols = C.multi_hot(F.col("categories"), vocabulary, width, trim)
-    return businesses.select("business_id", *[c.alias(n) for n, c in cols.items()])
+    out = C.with_multi_hot(businesses.select("business_id", "categories"), vocabulary, trim=trim,
+                           width=width)
+    return out.drop("categories")

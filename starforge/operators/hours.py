@@ -25,13 +25,8 @@ def hours_entries(businesses: DataFrame) -> DataFrame:
 
 def hours_features(businesses: DataFrame, decimal_hours: bool = False) -> DataFrame:
     """``business_id, opening_time, closing_time, days_open`` per business."""
-    hours = F.col("hours")
-    return businesses.select(
-        "business_id",
-        H.opening_time(hours, decimal_hours).alias("opening_time"),
-        H.closing_time(hours, decimal_hours).alias("closing_time"),
-        H.days_open(hours).alias("days_open"),
-    )
+    out = H.with_hours_features(businesses.select("business_id", "hours"), decimal_hours=decimal_hours)
+    return out.select("business_id", "opening_time", "closing_time", "days_open")
 
 
 @dataclass(frozen=True)
@@ -55,28 +50,33 @@ def hours_fill_values(features: DataFrame) -> DataFrame:
     ``opening_fill_present_only`` is the true mean.  ``closing_fill`` is the
     most frequent non-zero closing time, ties broken as for one business.
     ``days_open_fill`` is the mean number of listed days.
+
+    One pass: businesses are grouped by closing time (partial aggregation
+    leaves one row per distinct time per task), and a single global
+    aggregate over the groups gives all four values.  Among the groups with
+    the top count, ``max(struct(n, value))`` picks the latest time and
+    ``max(struct(n, -value))`` the earliest, so no join is needed.
     """
-    stats = features.agg(
-        F.try_divide(F.coalesce(F.sum("opening_time"), F.lit(0.0)), F.count(F.lit(1))).alias("opening_fill"),
-        F.avg("opening_time").alias("opening_fill_present_only"),
-        F.avg("days_open").alias("days_open_fill"),
+    close = F.col("closing_time")
+    groups = features.groupBy("closing_time").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("opening_time").alias("open_sum"), F.count("opening_time").alias("open_n"),
+        F.sum("days_open").alias("days_sum"), F.count("days_open").alias("days_n"))
+    usable = close.isNotNull() & (close != F.lit(0.0))
+    latest = F.max(F.when(usable, F.struct(F.col("rows").alias("n"), close.alias("v"))))
+    earliest = F.max(F.when(usable, F.struct(F.col("rows").alias("n"), (-close).alias("v"))))
+    totals = groups.agg(
+        F.sum("rows").alias("rows"), F.sum("open_sum").alias("open_sum"),
+        F.sum("open_n").alias("open_n"), F.sum("days_sum").alias("days_sum"),
+        F.sum("days_n").alias("days_n"),
+        latest["v"].alias("latest"), (-earliest["v"]).alias("earliest"))
+    return totals.select(
+        F.try_divide(F.coalesce(F.col("open_sum"), F.lit(0.0)), F.col("rows").cast("double")).alias("opening_fill"),
+        F.try_divide(F.col("open_sum"), F.col("open_n").cast("double")).alias("opening_fill_present_only"),
+        F.when(F.col("earliest") > F.lit(H.LATE_CLOSING_HOUR), F.col("latest"))
+        .otherwise(F.col("earliest")).alias("closing_fill"),
+        F.try_divide(F.col("days_sum").cast("double"), F.col("days_n").cast("double")).alias("days_open_fill"),
     )
-    per_value = (features.where(F.col("closing_time").isNotNull() & (F.col("closing_time") != 0.0))
-                 .groupBy("closing_time").agg(F.count(F.lit(1)).alias("n")))
-    top = per_value.agg(F.max("n").alias("top"))
-    tied = per_value.join(F.broadcast(top), per_value["n"] == top["top"], "inner")
-    closing = tied.agg(
-        F.when(F.min("closing_time") > F.lit(H.LATE_CLOSING_HOUR), F.max("closing_time"))
-        .otherwise(F.min("closing_time")).alias("closing_fill"))
-    # Both sides are single-row global aggregates; stack them and take, per
-    # column, the one non-NULL value.
-    none = F.lit(None).cast("double")
-    stacked = (stats.withColumn("closing_fill", none)
-               .unionByName(closing.select(none.alias("opening_fill"),
-                                           none.alias("opening_fill_present_only"),
-                                           none.alias("days_open_fill"), "closing_fill")))
-    return stacked.agg(*[F.max(c).alias(c) for c in
-                         ("opening_fill", "opening_fill_present_only", "closing_fill", "days_open_fill")])
 
 
 def collect_fills(fills: DataFrame) -> HoursFills:

@@ -72,14 +72,12 @@ def hours_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mean_opening_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean opening time over the listed days."""
-    return _businesses(spark, tables_dir).select(
-        "business_id", H.opening_time(F.col("hours")).alias("opening_time"))
+    return hours_ops.hours_features(_businesses(spark, tables_dir)).select("business_id", "opening_time")
 
 
 def closing_time_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Most frequent closing time, with the late/early tie rule."""
-    return _businesses(spark, tables_dir).select(
-        "business_id", H.closing_time(F.col("hours")).alias("closing_time"))
+    return hours_ops.hours_features(_businesses(spark, tables_dir)).select("business_id", "closing_time")
 
 
 def days_open(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,10 +101,8 @@ def filled_hours_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decimal_hours_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Opening and closing times read as H + M/60 hours."""
-    hours = F.col("hours")
-    return _businesses(spark, tables_dir).select(
-        "business_id", H.opening_time(hours, decimal_hours=True).alias("opening_time"),
-        H.closing_time(hours, decimal_hours=True).alias("closing_time"))
+    return hours_ops.hours_features(_businesses(spark, tables_dir), decimal_hours=True).select(
+        "business_id", "opening_time", "closing_time")
 
 
 def category_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,13 +81,15 @@ def business_feature_table(businesses: DataFrame, checkins: DataFrame, tips: Dat
     the business row.  Activity counts are aggregated per business first and
     attached by two left joins on a unique key.
     """
-    attrs, hours, fills = F.col("attributes"), F.col("hours"), artefacts.fills
+    attrs, fills = F.col("attributes"), artefacts.fills
     attr_cols = A.attribute_columns(attrs)
 
     def filled(col, fill):
         return F.coalesce(col, F.lit(fill).cast("double"))
 
-    own = businesses.select(
+    with_hours = H.with_hours_features(businesses, opening="_opening", closing="_closing", days="_days")
+    staged = C.with_multi_hot(with_hours, artefacts.vocabulary)
+    own = staged.select(
         "business_id",
         F.col("stars").alias("business_stars"),
         F.col("review_count").alias("business_review_count"),
@@ -100,10 +102,10 @@ def business_feature_table(businesses: DataFrame, checkins: DataFrame, tips: Dat
         attr_cols["takeout"].alias("restaurants_takeout"),
         or_zero(F.col("latitude")).alias("lat_f"),
         or_zero(F.col("longitude")).alias("long_f"),
-        filled(H.opening_time(hours), fills.opening_fill).alias("opening_time_f"),
-        filled(H.closing_time(hours), fills.closing_fill).alias("closing_time_f"),
-        filled(H.days_open(hours).cast("double"), fills.days_open_fill).alias("days_open_f"),
-        *[c.alias(n) for n, c in C.multi_hot(F.col("categories"), artefacts.vocabulary).items()],
+        filled(F.col("_opening"), fills.opening_fill).alias("opening_time_f"),
+        filled(F.col("_closing"), fills.closing_fill).alias("closing_time_f"),
+        filled(F.col("_days").cast("double"), fills.days_open_fill).alias("days_open_f"),
+        *CATEGORY_COLUMNS,
     )
     out = join_aggregate(own, checkin_slots(checkins), "business_id", "left")
     out = join_aggregate(out, tip_photo_counts(tips, photos), "business_id", "left")
