@@ -2,11 +2,12 @@
 
 A dimension is broadcast only when a row-count bound is proven by a
 bounded scan (``limit(n + 1).count()`` stops after n + 1 rows) and its
-projected width is fixed and small.  Otherwise the join is a shuffle join;
-the hot business key (one key may carry a third of the fact rows) is then
-split across tasks by adaptive execution's skew-join rule, which breaks the
-skewed fact partition into pieces that each meet a copy of the matching
-dimension partition.
+projected width is fixed and small.  Otherwise the join is a shuffle join
+that splits hot keys: one key may carry a third of the fact rows, so the
+heaviest keys are found with a partially aggregated top-k, their fact rows
+are spread over several salt values, and only their dimension rows are
+replicated once per salt.  Adaptive execution's skew-join rule remains as a
+second line for skew the top-k did not see.
 """
 
 from __future__ import annotations
@@ -21,6 +22,14 @@ _WIDTH = {T.StringType: 48, T.DoubleType: 8, T.LongType: 8, T.IntegerType: 4,
           T.BooleanType: 1, T.TimestampNTZType: 8}
 
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# Session settings that override the defaults of this module.
+BROADCAST_BYTES_CONF = "starforge.join.maxBroadcastBytes"
+HOT_KEY_ROWS_CONF = "starforge.join.hotKeyRows"
+
+
+def _setting(df: DataFrame, conf: str, default: int) -> int:
+    value = df.sparkSession.conf.get(conf, None)
+    return int(value) if value not in (None, "") else default
 
 
 def row_width(df: DataFrame) -> int | None:
@@ -34,7 +43,7 @@ def row_width(df: DataFrame) -> int | None:
     return total
 
 
-def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES,
+def fits_broadcast(df: DataFrame, max_bytes: int | None = None,
                    rows_bound: DataFrame | None = None) -> bool:
     """True when the frame provably fits ``max_bytes`` as a broadcast table.
 
@@ -42,6 +51,8 @@ def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES,
     (for example the source table a per-key feature table was derived
     from); counting it avoids running ``df``'s own plan just to size it.
     """
+    if max_bytes is None:
+        max_bytes = _setting(df, BROADCAST_BYTES_CONF, DEFAULT_BROADCAST_BYTES)
     width = row_width(df)
     if width is None:
         return False
@@ -50,21 +61,65 @@ def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES,
     return counted.limit(max_rows + 1).count() <= max_rows
 
 
+# Hot-key splitting for shuffle joins: the number of heaviest keys examined,
+# the row count from which a key is split, and the number of pieces.
+HOT_KEYS = 64
+HOT_KEY_ROWS = 1_000_000
+SALTS = 32
+_SALT, _HOT = "__salt", "__hot"
+
+
+def hot_keys(fact: DataFrame, key: str, top: int = HOT_KEYS, min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """The at most ``top`` keys with at least ``min_rows`` fact rows.
+
+    Counting is partially aggregated, and the top-k is a bounded
+    TakeOrderedAndProject, so the result is small by construction.
+    """
+    counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
+    heavy = counts.where(F.col("__rows") >= F.lit(min_rows)).orderBy(F.col("__rows").desc()).limit(top)
+    return heavy.select(key)
+
+
+def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str, hot: DataFrame,
+                salts: int = SALTS, seed: int = 17) -> DataFrame:
+    """Shuffle join with the keys in ``hot`` split ``salts`` ways.
+
+    A hot key's fact rows take a pseudo-random salt in ``[0, salts)``; its
+    dimension row is repeated once per salt; every other key keeps salt 0.
+    Each fact row still meets exactly one copy of its dimension row, so the
+    result equals the plain join.  The salt is seeded per partition, so a
+    recomputed task assigns the same salts.
+    """
+    flags = F.broadcast(hot.select(key).withColumn(_HOT, F.lit(True)))
+    f = fact.join(flags, on=key, how="left").withColumn(
+        _SALT, F.when(F.col(_HOT), (F.rand(seed) * salts).cast("int")).otherwise(F.lit(0))).drop(_HOT)
+    d = dim.join(flags, on=key, how="left").withColumn(
+        _SALT, F.explode(F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(salts - 1)))
+                         .otherwise(F.array(F.lit(0))))).drop(_HOT)
+    return f.join(d, on=[key, _SALT], how=how).drop(_SALT)
+
+
 def join_dimension(fact: DataFrame, dim: DataFrame, on: str | list[str], how: str = "left",
-                   max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
-                   rows_bound: DataFrame | None = None) -> DataFrame:
+                   max_broadcast_bytes: int | None = None,
+                   rows_bound: DataFrame | None = None,
+                   hot_key_rows: int | None = None, salts: int = SALTS) -> DataFrame:
     """Join a fact table to a dimension keyed by ``on``.
 
     The dimension must have unique keys; the join then never multiplies fact
-    rows.  It is broadcast when provably small, otherwise shuffled.
+    rows.  It is broadcast when provably small, otherwise shuffled with its
+    hot keys split (:func:`salted_join`).
     """
     if fits_broadcast(dim, max_broadcast_bytes, rows_bound):
-        dim = F.broadcast(dim)
+        return fact.join(F.broadcast(dim), on=on, how=how)
+    if isinstance(on, str) and how in ("inner", "left"):
+        if hot_key_rows is None:
+            hot_key_rows = _setting(fact, HOT_KEY_ROWS_CONF, HOT_KEY_ROWS)
+        return salted_join(fact, dim, on, how, hot_keys(fact, on, min_rows=hot_key_rows), salts)
     return fact.join(dim, on=on, how=how)
 
 
 def keep_known(fact: DataFrame, dim: DataFrame, key: str,
-               max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+               max_broadcast_bytes: int | None = None) -> DataFrame:
     """Fact rows whose ``key`` is in the dimension (a left-semi join, which
     never multiplies rows, so the dimension needs no de-duplication)."""
     keys = dim.select(key)
@@ -90,7 +145,7 @@ def known_keys(dim: DataFrame, key: str, flag: str) -> DataFrame:
 
 
 def with_known_flag(fact: DataFrame, dim: DataFrame, key: str, flag: str,
-                    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+                    max_broadcast_bytes: int | None = None) -> DataFrame:
     """Add a boolean ``flag``: whether the fact row's key is in the dimension."""
     joined = join_dimension(fact, known_keys(dim, key, flag), key, "left", max_broadcast_bytes,
                             rows_bound=dim.select(key))

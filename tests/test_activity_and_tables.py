@@ -100,3 +100,25 @@ def test_unknown_pairs_and_orphans(spark):
     assert row == {"pairs": 5, "unknown_user": 3, "unknown_business": 3, "unknown_both": 2, "unknown_either": 4}
     orphans = integrity.orphan_counts("ratings.user_id", ratings, "user_id", reviewers, "user_id").first()
     assert (orphans["rows"], orphans["orphan_rows"], orphans["orphan_ids"]) == (8, 1, 1)
+
+
+def test_salted_join_equals_plain_join(spark):
+    from pyspark.sql import functions as F
+
+    from starforge.operators.joins import hot_keys, join_dimension, salted_join
+    # One key carries most of the fact rows; one fact key has no dimension row.
+    fact = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("k0")).otherwise(
+            F.concat(F.lit("k"), (F.col("id") % 50).cast("string"))).alias("key"),
+        F.col("id").alias("v"))
+    fact = fact.unionByName(spark.createDataFrame([("missing", 1)], "key string, v long"))
+    dim = spark.range(50).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("key"),
+                                 (F.col("id") * 10).alias("w"))
+    hot = hot_keys(fact, "key", top=4, min_rows=500)
+    assert [r["key"] for r in hot.collect()] == ["k0"]
+    for how in ("inner", "left"):
+        plain = sorted(tuple(r) for r in fact.join(dim, "key", how).collect())
+        salted = sorted(tuple(r) for r in salted_join(fact, dim, "key", how, hot, salts=8).collect())
+        forced = sorted(tuple(r) for r in join_dimension(fact, dim, "key", how, max_broadcast_bytes=0,
+                                                         hot_key_rows=500, salts=8).collect())
+        assert salted == plain and forced == plain
