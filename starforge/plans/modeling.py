@@ -15,6 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge import __version__
 from starforge.operators import metrics
 from starforge.plans import features as feat
 from starforge.plans import model as M
@@ -31,9 +32,11 @@ MODEL_INPUTS = ["reviewers", "businesses", "checkins", "tips", "photos", "rating
 
 def default_model_dir(spark: SparkSession, tables_dir: str,
                       settings: M.BoostSettings = M.PRODUCTION) -> str:
-    """A model folder keyed to the input files and the settings."""
+    """A model folder keyed to the package version, the input files (names,
+    sizes, times) and the settings, so a later session over unchanged
+    inputs reuses the saved model and any change refits it."""
     key = f"{tables_fingerprint(tables_dir, MODEL_INPUTS)}-{settings.digest()}"
-    return work_path(spark, "models", key)
+    return work_path(spark, "models", f"v{__version__}", key)
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

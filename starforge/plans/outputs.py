@@ -1,9 +1,10 @@
 """Where the named jobs write their outputs.
 
 Outputs live below the session's work folder (the shared checkpoint folder
-of the cluster), in a sub-folder per input tables folder, so two inputs
-never overwrite each other and a rerun over the same input replaces its
-earlier output.
+of the cluster), in a sub-folder per package version and input tables
+folder.  Two inputs never overwrite each other, a rerun over the same input
+replaces its earlier output (or, for a stream, resumes from its
+checkpoint), and a new version never resumes a stream whose plan changed.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+from starforge import __version__
 from starforge.session import work_path
 
 
@@ -20,4 +22,4 @@ def input_key(tables_dir: str) -> str:
 
 
 def output_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
-    return work_path(spark, "outputs", input_key(tables_dir), *parts)
+    return work_path(spark, "outputs", f"v{__version__}", input_key(tables_dir), *parts)

@@ -44,19 +44,23 @@ def build_session(master: str | None = None, app_name: str = "starforge",
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, models and stream state.
 
-    It is the session's checkpoint folder (``spark.checkpoint.dir``), which a
-    cluster points at shared storage.  Only when none is set, as in a local
-    session, a fresh local folder is created and installed as the session's
-    checkpoint folder.
+    It is the folder the cluster names in ``spark.checkpoint.dir``: shared
+    storage that outlives one application, so a model saved for given
+    inputs is found again by a later session.  When the setting is absent
+    the session's own checkpoint folder is used, and only when neither
+    exists, as in a local session, a fresh local folder is created and
+    installed as the session's checkpoint folder.
     """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc = spark.sparkContext
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            sc.setCheckpointDir(configured)
-        else:
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="starforge-"))
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="starforge-"))
         current = sc.getCheckpointDir()
     return current.rstrip("/")
 
