@@ -78,3 +78,25 @@ def mean_baseline_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     train_mean = rated.agg(F.avg("stars")).first()[0]
     scored = t.holdout_pairs.select("stars", F.lit(train_mean).cast("double").alias("prediction"))
     return metrics.rmse(scored).select(F.lit(train_mean).cast("double").alias("train_mean"), "n", "rmse")
+
+
+def feature_null_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model feature, the rows and NULL values in the training and the
+    scoring table before imputation: how much of each feature the model
+    must fill in, and how much more of it is missing for pairs to score
+    (unknown reviewers and businesses) than for training rows."""
+    t = Tables(spark, tables_dir)
+    artefacts = feat.compute_artefacts(t.businesses)
+    bf = business_features_with(t, artefacts)
+    tables = {
+        "training_table": feat.training_table(t.ratings, t.reviewers, bf, t.businesses),
+        "scoring_table": feat.scoring_table(t.holdout_pairs, t.reviewers, bf, businesses=t.businesses),
+    }
+    parts = []
+    for name, table in tables.items():
+        counts = table.agg(F.count(F.lit(1)).alias("rows"),
+                           *[F.count_if(F.col(c).isNull()).alias(c) for c in feat.MODEL_FEATURES])
+        long = counts.unpivot(["rows"], feat.MODEL_FEATURES, "feature", "nulls")
+        parts.append(long.select(F.lit(name).alias("table"), "feature",
+                                 F.col("rows").cast("bigint"), F.col("nulls").cast("bigint")))
+    return parts[0].unionByName(parts[1])
