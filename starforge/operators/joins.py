@@ -111,6 +111,10 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on: str | list[str], how: st
     """
     if fits_broadcast(dim, max_broadcast_bytes, rows_bound):
         return fact.join(F.broadcast(dim), on=on, how=how)
+    if fact.isStreaming:
+        # A stream-static join; finding hot keys would need an aggregation
+        # of the stream itself.
+        return fact.join(dim, on=on, how=how)
     if isinstance(on, str) and how in ("inner", "left"):
         if hot_key_rows is None:
             hot_key_rows = _setting(fact, HOT_KEY_ROWS_CONF, HOT_KEY_ROWS)

@@ -106,3 +106,13 @@ def test_profile_stream_ignores_repeats_and_matches_batch(spark):
     got = profiles.read_profiles(spark, f"{work}/updates")
     assert _rows(got.select("user_id", "n_ratings", "min_stars", "max_stars", "sq_dev_sum", "mean_sq_dev")) == \
         _rows(training_profiles(ratings_df, reviewers, businesses))
+
+
+def test_profile_stream_with_shuffled_lookups(spark):
+    """With broadcasting disabled the static lookups are shuffle-joined to
+    the stream; the result is unchanged."""
+    spark.conf.set("starforge.join.maxBroadcastBytes", "0")
+    try:
+        test_profile_stream_ignores_repeats_and_matches_batch(spark)
+    finally:
+        spark.conf.unset("starforge.join.maxBroadcastBytes")
