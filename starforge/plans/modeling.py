@@ -60,13 +60,21 @@ def fit_rating_model(spark: SparkSession, tables_dir: str, model_dir: str,
     return M.SavedModel(model, artefacts, list(feat.MODEL_FEATURES))
 
 
+# Models already loaded or fitted by this application, by model folder.  A
+# folder's name fixes its inputs and settings, so an entry never goes stale;
+# loading an 800-tree pipeline takes seconds, so each is loaded once.
+_IN_MEMORY: dict[tuple[str, str], M.SavedModel] = {}
+
+
 def saved_or_fitted(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
                     settings: M.BoostSettings = M.PRODUCTION) -> M.SavedModel:
     """The model saved for these inputs and settings, fitted first if absent."""
     model_dir = model_dir or default_model_dir(spark, tables_dir, settings)
-    saved = M.try_load(spark, model_dir)
+    key = (spark.sparkContext.applicationId, model_dir)
+    saved = _IN_MEMORY.get(key) or M.try_load(spark, model_dir)
     if saved is None:
         saved = fit_rating_model(spark, tables_dir, model_dir, settings)
+    _IN_MEMORY[key] = saved
     return saved
 
 
