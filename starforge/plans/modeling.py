@@ -122,10 +122,12 @@ def rating_prediction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = materialize(spark, scored, "scored")
     sinks.write_predictions(spark, staged, output_path(spark, tables_dir, "predictions"))
     summary = report(staged)
-    summary.coalesce(1).write.mode("overwrite").json(output_path(spark, tables_dir, "report"))
-    for row in summary.collect():
+    rows = summary.collect()  # five rows
+    spark.createDataFrame(rows, summary.schema).coalesce(1).write.mode("overwrite").json(
+        output_path(spark, tables_dir, "report"))
+    for row in rows:
         log.info("error bucket %s: %s (%.2f%%)", row["bucket"], row["n"], row["pct"] or 0.0)
-    log.info("RMSE %s", json.dumps(summary.first()["rmse"]))
+    log.info("RMSE %s", json.dumps(rows[0]["rmse"] if rows else None))
     return staged
 
 
