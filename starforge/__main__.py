@@ -25,14 +25,16 @@ _MODULES = (business, activity, ingestion, scans, training, evaluation, modeling
 
 
 def jobs() -> dict:
-    """Every public function of the job modules taking ``(spark, tables_dir)``."""
+    """Every public function of the job modules taking ``(spark, tables_dir)``
+    and returning a DataFrame."""
     found = {}
     for module in _MODULES:
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
+            sig = inspect.signature(fn)
+            if list(sig.parameters)[:2] == ["spark", "tables_dir"] and \
+                    str(sig.return_annotation) == "DataFrame":
                 found[name] = fn
     return found
 
