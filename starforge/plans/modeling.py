@@ -35,7 +35,7 @@ def default_model_dir(spark: SparkSession, tables_dir: str,
     """A model folder keyed to the package version, the input files (names,
     sizes, times) and the settings, so a later session over unchanged
     inputs reuses the saved model and any change refits it."""
-    key = f"{tables_fingerprint(tables_dir, MODEL_INPUTS)}-{settings.digest()}"
+    key = f"{tables_fingerprint(spark, tables_dir, MODEL_INPUTS)}-{settings.digest()}"
     return work_path(spark, "models", f"v{__version__}", key)
 
 

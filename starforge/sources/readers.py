@@ -8,13 +8,11 @@ read by :func:`read_json_lines` and :func:`read_pairs_csv`.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starforge.session import local_path
 from starforge.sources.schemas import SCHEMAS
 
 
@@ -54,25 +52,25 @@ def read_pairs_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*cols)
 
 
-def tables_fingerprint(tables_dir: str, names: list[str]) -> str:
-    """A short digest of the given tables' locations, sizes and times.
+def tables_fingerprint(spark: SparkSession, tables_dir: str, names: list[str]) -> str:
+    """A short digest of the given tables' files: paths, sizes and
+    modification times.
 
     Used to key saved artefacts (models, vocabularies) to the exact inputs
-    they were computed from.  Paths without local file access fall back to
-    the path names alone.
+    they were computed from.  Files are listed with the ``binaryFile``
+    source on any file system Spark can read; the content column is never
+    selected, so no data is read, and each table is reduced to one row
+    (file count, bytes, newest time and an order-free hash of the files).
     """
     digest = hashlib.sha256()
     for name in sorted(names):
         path = table_path(tables_dir, name)
-        digest.update(path.encode())
-        local = local_path(path)
-        if os.path.isdir(local):
-            entries = sorted(os.scandir(local), key=lambda e: e.name)
-            stats = [(e.name, e.stat().st_size, int(e.stat().st_mtime)) for e in entries]
-        elif os.path.exists(local):
-            st = os.stat(local)
-            stats = [(name, st.st_size, int(st.st_mtime))]
-        else:
-            stats = []
-        digest.update(repr(stats).encode())
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+                 .select("path", "length", "modificationTime"))
+        row = files.agg(
+            F.count(F.lit(1)).alias("n"), F.sum("length").alias("bytes"),
+            F.max("modificationTime").cast("string").alias("newest"),
+            F.sum(F.xxhash64("path", "length", "modificationTime") % F.lit(1 << 40)).alias("h"),
+        ).first()
+        digest.update(f"{path}|{row['n']}|{row['bytes']}|{row['newest']}|{row['h']}".encode())
     return digest.hexdigest()[:16]
