@@ -82,3 +82,16 @@ def test_pairs_csv_and_prediction_round_trip(spark):
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in scored.collect())
     header = [open(os.path.join(out, p)).readline().strip() for p in os.listdir(out) if p.endswith(".csv")]
     assert set(header) == {"user_id,business_id,prediction"}
+
+
+def test_fingerprint_follows_file_changes(spark):
+    from starforge.sources.readers import tables_fingerprint
+    folder = _out()
+    table(spark, "photos", [{"photo_id": "p1", "business_id": "b1", "caption": ""}]) \
+        .write.parquet(f"{folder}/photos.parquet")
+    first = tables_fingerprint(spark, folder, ["photos"])
+    assert tables_fingerprint(spark, folder, ["photos"]) == first
+    table(spark, "photos", [{"photo_id": "p1", "business_id": "b1", "caption": "changed"},
+                            {"photo_id": "p2", "business_id": "b2", "caption": ""}]) \
+        .write.mode("overwrite").parquet(f"{folder}/photos.parquet")
+    assert tables_fingerprint(spark, folder, ["photos"]) != first
