@@ -46,14 +46,30 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Business feature tables written for a model folder in this application.
+# The folder's key fixes the inputs, and the features use the model's saved
+# vocabulary and fills, so fitting and scoring share one table.
+_BUSINESS_FEATURES: dict[tuple[str, str], DataFrame] = {}
+
+
+def business_features_for(spark: SparkSession, t: Tables, saved_artefacts: feat.FeatureArtefacts,
+                          model_dir: str) -> DataFrame:
+    """The business feature table for a model, computed and written once."""
+    key = (spark.sparkContext.applicationId, model_dir)
+    if key not in _BUSINESS_FEATURES:
+        _BUSINESS_FEATURES[key] = materialize(
+            spark, business_features_with(t, saved_artefacts), "business_features")
+    return _BUSINESS_FEATURES[key]
+
+
 def fit_rating_model(spark: SparkSession, tables_dir: str, model_dir: str,
                      settings: M.BoostSettings = M.PRODUCTION) -> M.SavedModel:
     """Compute vocabulary and fills over all businesses, build the training
     table, fit the model and save it with its artefacts."""
     t = Tables(spark, tables_dir)
     artefacts = feat.compute_artefacts(t.businesses)
-    training = feat.training_table(t.ratings, t.reviewers, business_features_with(t, artefacts),
-                                   t.businesses)
+    business = business_features_for(spark, t, artefacts, model_dir)
+    training = feat.training_table(t.ratings, t.reviewers, business, t.businesses)
     staged = materialize(spark, training.select("review_id", "stars", *feat.MODEL_FEATURES), "training")
     model = M.fit(staged, settings)
     M.save(spark, model_dir, model, artefacts, feat.MODEL_FEATURES, settings)
@@ -78,15 +94,24 @@ def saved_or_fitted(spark: SparkSession, tables_dir: str, model_dir: str | None
     return saved
 
 
-def score_pairs(t: Tables, saved: M.SavedModel, pairs: DataFrame | None = None) -> DataFrame:
+def score_pairs(t: Tables, saved: M.SavedModel, pairs: DataFrame | None = None,
+                business_features: DataFrame | None = None) -> DataFrame:
     """``user_id, business_id, stars, prediction`` for every pair, with the
     saved vocabulary and fills (never recomputed)."""
     pairs = t.holdout_pairs if pairs is None else pairs
-    rows = feat.scoring_table(pairs, t.reviewers, business_features_with(t, saved.artefacts),
-                              businesses=t.businesses)
+    if business_features is None:
+        business_features = business_features_with(t, saved.artefacts)
+    rows = feat.scoring_table(pairs, t.reviewers, business_features, businesses=t.businesses)
     return M.predict(saved.model, rows, ["user_id", "business_id", "stars"])
 
 
+def _score_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model_dir = default_model_dir(spark, tables_dir)
+    saved = saved_or_fitted(spark, tables_dir, model_dir)
+    t = Tables(spark, tables_dir)
+    return score_pairs(t, saved, business_features=business_features_for(spark, t, saved.artefacts, model_dir))
+
+
 def train_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit (or reuse) the saved rating model and report feature importances."""
     saved = saved_or_fitted(spark, tables_dir)
@@ -95,8 +120,7 @@ def train_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_holdout_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every holdout pair with the saved model; write the predictions CSV."""
-    saved = saved_or_fitted(spark, tables_dir)
-    scored = score_pairs(Tables(spark, tables_dir), saved)
+    scored = _score_holdout(spark, tables_dir)
     path = output_path(spark, tables_dir, "scored_predictions")
     sinks.write_predictions(spark, scored, path)
     return scored
@@ -117,9 +141,7 @@ def rating_prediction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns ``user_id, business_id, stars, prediction``.  The predictions
     CSV and a JSON error report are written below the job's output folder.
     """
-    saved = saved_or_fitted(spark, tables_dir)
-    scored = score_pairs(Tables(spark, tables_dir), saved)
-    staged = materialize(spark, scored, "scored")
+    staged = materialize(spark, _score_holdout(spark, tables_dir), "scored")
     sinks.write_predictions(spark, staged, output_path(spark, tables_dir, "predictions"))
     summary = report(staged)
     rows = summary.collect()  # five rows
