@@ -11,6 +11,7 @@ from starforge.plans.outputs import output_path
 from starforge.sources.schemas import RATINGS
 from starforge.streaming.common import event_time, read_stream, run_to_end
 
+
 def valid_unique_ratings(stream: DataFrame, late_tolerance: str | None = None) -> DataFrame:
     """Valid ratings with repeated review_ids dropped.
 
