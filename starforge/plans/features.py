@@ -126,9 +126,9 @@ def reviewer_features(reviewers: DataFrame) -> DataFrame:
 
 def training_ratings(ratings: DataFrame, reviewers: DataFrame, businesses: DataFrame) -> DataFrame:
     """Valid ratings, one per review_id, whose user and business are known,
-    with the reviewer's ``average_stars``."""
+    with the reviewer feature columns (``average_stars`` among them)."""
     rated = clean_ratings(ratings, RATING_COLUMNS)
-    rated = join_dimension(rated, reviewers.select("user_id", "average_stars"), "user_id", "inner")
+    rated = join_dimension(rated, reviewer_features(reviewers), "user_id", "inner")
     return keep_known(rated, businesses, "business_id")
 
 
@@ -145,13 +145,14 @@ def training_table(ratings: DataFrame, reviewers: DataFrame, business_features:
     Inner joins: ratings of unknown users or businesses drop out.  The
     profile is aggregated per user (partial aggregation) and joined back on
     the user id, rather than computed with a window, so a very active user
-    never forces all of its rows through one task.
+    never forces all of its rows through one task.  Both branches start
+    from the same training ratings, so the de-duplicating exchange is
+    planned once and reused.
     """
-    rated = clean_ratings(ratings, RATING_COLUMNS)
-    out = join_dimension(rated, reviewer_features(reviewers), "user_id", "inner")
-    out = join_dimension(out, business_features, "business_id", "inner",
+    base = training_ratings(ratings, reviewers, businesses)
+    out = join_dimension(base, business_features, "business_id", "inner",
                          rows_bound=businesses.select("business_id"))
-    out = join_aggregate(out, training_profiles(ratings, reviewers, businesses), "user_id", "inner")
+    out = join_aggregate(out, user_rating_profile(base), "user_id", "inner")
     return out.select("review_id", "user_id", "business_id", "stars", *REVIEWER_COLUMNS,
                       *BUSINESS_COLUMNS, *PROFILE_COLUMNS)
 
