@@ -29,3 +29,9 @@ def test_single_attribute_job_reads_two_columns(spark, data_root):
 def test_rating_filter_reaches_the_scan(spark, data_root):
     plan = _plan(training.user_rating_profile(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(stars)" in plan or "IsNotNull(stars)" in plan
+
+
+def test_training_profile_reuses_the_deduplicated_ratings(spark, data_root):
+    df = training.training_table(spark, f"{data_root}/sf0.001")
+    df.collect()
+    assert "ReusedExchange" in _plan(df)
