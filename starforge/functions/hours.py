@@ -10,7 +10,7 @@ All per-business values are higher-order array expressions over the map's
 values: no explode, no shuffle, and the work stays in the JVM.  They are
 built in stages (:func:`with_hours_features`): each intermediate array is
 a column of its own, so it is computed once per row instead of once per
-reference.
+use.
 """
 
 from __future__ import annotations
