@@ -138,6 +138,27 @@ def training_profiles(ratings: DataFrame, reviewers: DataFrame, businesses: Data
     return user_rating_profile(training_ratings(ratings, reviewers, businesses))
 
 
+def _with_business(base: DataFrame, business_features: DataFrame, businesses: DataFrame) -> DataFrame:
+    return join_dimension(base, business_features, "business_id", "inner",
+                          rows_bound=businesses.select("business_id"))
+
+
+def training_features(ratings: DataFrame, reviewers: DataFrame, business_features: DataFrame,
+                      businesses: DataFrame) -> DataFrame:
+    """One row per training rating with reviewer and business columns: the
+    rows of :func:`training_table` without the profile columns.
+
+    This is what the model and the feature exports read.  Leaving out the
+    profile saves a per-user aggregate and a shuffle of every training row
+    on the user id; it changes no rows, because every training rating's user
+    has a profile built from those same ratings.
+    """
+    out = _with_business(training_ratings(ratings, reviewers, businesses), business_features,
+                         businesses)
+    return out.select("review_id", "user_id", "business_id", "stars", *REVIEWER_COLUMNS,
+                      *BUSINESS_COLUMNS)
+
+
 def training_table(ratings: DataFrame, reviewers: DataFrame, business_features: DataFrame,
                    businesses: DataFrame) -> DataFrame:
     """One row per training rating with reviewer, business and profile columns.
@@ -150,8 +171,7 @@ def training_table(ratings: DataFrame, reviewers: DataFrame, business_features:
     planned once and reused.
     """
     base = training_ratings(ratings, reviewers, businesses)
-    out = join_dimension(base, business_features, "business_id", "inner",
-                         rows_bound=businesses.select("business_id"))
+    out = _with_business(base, business_features, businesses)
     out = join_aggregate(out, user_rating_profile(base), "user_id", "inner")
     return out.select("review_id", "user_id", "business_id", "stars", *REVIEWER_COLUMNS,
                       *BUSINESS_COLUMNS, *PROFILE_COLUMNS)

@@ -69,7 +69,7 @@ def fit_rating_model(spark: SparkSession, tables_dir: str, model_dir: str,
     t = Tables(spark, tables_dir)
     artefacts = feat.compute_artefacts(t.businesses)
     business = business_features_for(spark, t, artefacts, model_dir)
-    training = feat.training_table(t.ratings, t.reviewers, business, t.businesses)
+    training = feat.training_features(t.ratings, t.reviewers, business, t.businesses)
     staged = materialize(spark, training.select("review_id", "stars", *feat.MODEL_FEATURES), "training")
     model = M.fit(staged, settings)
     M.save(spark, model_dir, model, artefacts, feat.MODEL_FEATURES, settings)

@@ -35,6 +35,13 @@ def build_training_table(t: Tables, artefacts: feat.FeatureArtefacts | None = No
                                t.businesses)
 
 
+def build_training_features(t: Tables) -> DataFrame:
+    """The training rows with model features only (no profile columns)."""
+    artefacts = feat.compute_artefacts(t.businesses)
+    return feat.training_features(t.ratings, t.reviewers, business_features_with(t, artefacts),
+                                  t.businesses)
+
+
 def user_rating_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-reviewer count, range and squared deviation of training ratings."""
     t = Tables(spark, tables_dir)
@@ -59,12 +66,12 @@ def scoring_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 45 ordered model features as an array, with the label."""
-    return feat.feature_matrix(training_table(spark, tables_dir))
+    return feat.feature_matrix(build_training_features(Tables(spark, tables_dir)))
 
 
 def training_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write features and labels as two row-aligned CSV folders and read them back."""
-    training = training_table(spark, tables_dir)
+    training = build_training_features(Tables(spark, tables_dir))
     return sinks.export_training(
         spark, training, feat.MODEL_FEATURES,
         output_path(spark, tables_dir, "export", "train_features"),
@@ -89,7 +96,7 @@ def feature_null_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     artefacts = feat.compute_artefacts(t.businesses)
     bf = business_features_with(t, artefacts)
     tables = {
-        "training_table": feat.training_table(t.ratings, t.reviewers, bf, t.businesses),
+        "training_table": feat.training_features(t.ratings, t.reviewers, bf, t.businesses),
         "scoring_table": feat.scoring_table(t.holdout_pairs, t.reviewers, bf, businesses=t.businesses),
     }
     parts = []

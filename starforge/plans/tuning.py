@@ -92,7 +92,7 @@ def _training_and_holdout(spark: SparkSession, tables_dir: str):
     t = Tables(spark, tables_dir)
     artefacts = feat.compute_artefacts(t.businesses)
     bf = business_features_with(t, artefacts)
-    training = feat.training_table(t.ratings, t.reviewers, bf, t.businesses)
+    training = feat.training_features(t.ratings, t.reviewers, bf, t.businesses)
     train = materialize(spark, training.select("review_id", F.col("stars").alias("label"),
                                                *feat.MODEL_FEATURES), "tuning_train")
     holdout = feat.scoring_table(t.holdout_pairs, t.reviewers, bf, businesses=t.businesses).select(

@@ -35,3 +35,9 @@ def test_training_profile_reuses_the_deduplicated_ratings(spark, data_root):
     df = training.training_table(spark, f"{data_root}/sf0.001")
     df.collect()
     assert "ReusedExchange" in _plan(df)
+
+
+def test_model_rows_skip_the_profile_shuffle(spark, data_root):
+    plan = _plan(training.build_training_features(training.Tables(spark, f"{data_root}/sf0.001")))
+    assert "SortMergeJoin" not in plan
+    assert "hashpartitioning(user_id" not in plan
