@@ -35,9 +35,9 @@ def build_training_table(t: Tables, artefacts: feat.FeatureArtefacts | None = No
                                t.businesses)
 
 
-def build_training_features(t: Tables) -> DataFrame:
+def build_training_features(t: Tables, artefacts: feat.FeatureArtefacts | None = None) -> DataFrame:
     """The training rows with model features only (no profile columns)."""
-    artefacts = feat.compute_artefacts(t.businesses)
+    artefacts = artefacts or feat.compute_artefacts(t.businesses)
     return feat.training_features(t.ratings, t.reviewers, business_features_with(t, artefacts),
                                   t.businesses)
 
