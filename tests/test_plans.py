@@ -41,3 +41,12 @@ def test_model_rows_skip_the_profile_shuffle(spark, data_root):
     plan = _plan(training.build_training_features(training.Tables(spark, f"{data_root}/sf0.001")))
     assert "SortMergeJoin" not in plan
     assert "hashpartitioning(user_id" not in plan
+
+
+def test_profile_reads_only_the_reviewer_columns_it_uses(spark, data_root):
+    plan = _plan(training.user_rating_profile(spark, f"{data_root}/sf0.001"))
+    reviewer_scans = [line for line in plan.splitlines()
+                      if "ReadSchema" in line and "reviewers.parquet" in line]
+    assert reviewer_scans
+    for line in reviewer_scans:
+        assert "ReadSchema: struct<user_id:string,average_stars:double>" in line
