@@ -26,6 +26,8 @@ SPACE = 1 << 20
 STEMS = (4, 5, 6, 7)
 TERMS = 512
 SAMPLE = 20_000
+# Terms below this difference between the classes, in standard errors, are noise.
+CLEAR = 5.0
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -66,7 +68,7 @@ def _positions(terms: np.ndarray, texts: pa.Array) -> list[set[int]]:
 
 
 def fit_machine(present: np.ndarray, labels: np.ndarray, factors: int = 4, steps: int = 300, rate: float = 0.05,
-                decay: float = 2e-4, seed: int = 11) -> tuple[float, np.ndarray, np.ndarray]:
+                decay: float = 2e-5, seed: int = 11) -> tuple[float, np.ndarray, np.ndarray]:
     """Bias, term weights and pair vectors of a factorization machine, by
     full gradient steps (Adam) on the logistic loss."""
     rows, terms = present.shape
@@ -114,13 +116,15 @@ def train(labelled: DataFrame, sample: int = SAMPLE, terms: int = TERMS) -> Toxi
     share_toxic = (toxic or 0) / size if size else 0.0
     if share_toxic in (0.0, 1.0):
         return ToxicityModel(np.zeros(0, np.int64), 50.0 * (2 * share_toxic - 1), np.zeros(0), np.zeros((0, 1)))
-    # Difference of a term's share in the two classes, in standard errors.
     share = F.col("n") / size
     gap = F.abs(F.col("toxic") / toxic - (F.col("n") - F.col("toxic")) / (size - toxic))
+    clear = gap / F.sqrt(share * (1 - share) * (1 / toxic + 1 / (size - toxic)))
     best = (chosen.select("label", F.explode("terms").alias("term"))
             .groupBy("term").agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).where(F.col("n") < size)
-            .orderBy(F.desc(gap / F.sqrt(share * (1 - share))), "term").limit(terms).toPandas())
+            .where(clear >= CLEAR).orderBy(F.desc(clear), "term").limit(terms).toPandas())
     picked = np.sort(best["term"].to_numpy(dtype=np.int64))
+    if not len(picked):
+        return ToxicityModel(picked, float(np.log(share_toxic / (1 - share_toxic))), np.zeros(0), np.zeros((0, 1)))
     held = F.array_intersect("terms", F.array(*[F.lit(int(t)) for t in picked]).cast("array<int>"))
     seen = chosen.select("label", held.alias("terms")).toPandas()
     present = np.zeros((len(seen), len(picked)), dtype=np.float32)
