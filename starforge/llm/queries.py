@@ -91,9 +91,11 @@ def token_id_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
     from starforge.llm.components import stored
 
     path = output_dir or fresh_work_path(spark, "llm", "token_files")
-    ids = token_files.token_bytes(spark, "text", tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_ID)
+    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    id_type = token_files.smallest_type(tokenizer)
+    ids = token_files.token_bytes(spark, "text", tokenizer, END_ID, id_type)
     docs = read_table(spark, tables_dir, "documents").select(F.col("doc_id").cast("long"), ids.alias("ids"))
-    token_files.write_blocks(stored(docs, "token_ids"), path)
+    token_files.write_blocks(stored(docs, "token_ids"), path, id_type)
     return token_files.read_blocks(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -69,9 +69,10 @@ class WordTokenizer:
     # Marks that end a word without starting a contraction.
     MARKS = ".,;:!?#$%&*)|"
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, id_type: str = "<u4"):
         from tokenizers import Tokenizer, pre_tokenizers
 
+        self.id_type = id_type
         with open(path, encoding="utf-8") as f:
             described = json.load(f)
         self.tokenizer = Tokenizer.from_file(path)
@@ -89,7 +90,7 @@ class WordTokenizer:
                 and steps[1]["type"] == "ByteLevel" and changes == ["NFC", "Replace", "Lowercase"])
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.id_type).tobytes()
 
     def _encode_word(self, word: str) -> bytes:
         core = word.rstrip(self.MARKS)
@@ -106,36 +107,44 @@ class WordTokenizer:
             spelled = self.by_bytes.pre_tokenize_str(lower)[0][0]
         if lower != word:
             return self.known[lower]
-        return np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], dtype="<u4").tobytes()
+        return np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], dtype=self.id_type).tobytes()
 
     def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
+        """Ids as little-endian unsigned integers of ``id_type``."""
         if not self.by_word or any(s in text for s in self.special) or any(c in text for c in "\x1c\x1d\x1e\x1f"):
             return self._whole(text)
         return b"".join(map(self.known.__getitem__, text.split()))
 
 
-def token_bytes(spark: SparkSession, text: Column | str, tokenizer_path: str, end_id: int) -> Column:
-    """Ids of each text and ``end_id``, as 32-bit integers in a binary value."""
+def smallest_type(tokenizer_path: str) -> str:
+    """The smallest integer type that holds all ids of a tokenizer."""
+    from tokenizers import Tokenizer
+
+    return "<u2" if Tokenizer.from_file(tokenizer_path).get_vocab_size() <= 1 << 16 else "<u4"
+
+
+def token_bytes(spark: SparkSession, text: Column | str, tokenizer_path: str, end_id: int, id_type: str) -> Column:
+    """Ids of each text and ``end_id``, as integers of ``id_type`` in a
+    binary value."""
     spark.sparkContext.addFile(tokenizer_path)
     name = tokenizer_path.rsplit("/", 1)[-1]
-    end = np.array([end_id], dtype="<u4").tobytes()
+    end = np.array([end_id], dtype=id_type).tobytes()
 
     @arrow_function("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        tokenizer = resident("word_tokenizer", name, lambda: WordTokenizer(SparkFiles.get(name)))
+        tokenizer = resident("word_tokenizer", (name, id_type), lambda: WordTokenizer(SparkFiles.get(name), id_type))
         return pa.array([tokenizer.encode(t or "") + end for t in texts.to_pylist()], pa.binary())
 
     return encoded(text)
 
 
-def id_ranks(encoded: DataFrame) -> np.ndarray:
+def id_ranks(encoded: DataFrame, id_type: str) -> np.ndarray:
     """Token ids by falling frequency over all documents; ties by id.  The
     result is as long as the tokenizer's vocabulary at most."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            counts = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype="<u4"))
+            counts = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype=id_type))
             if len(counts) > len(total):
                 counts, total = total, counts
             total[:len(counts)] += counts
@@ -147,10 +156,10 @@ def id_ranks(encoded: DataFrame) -> np.ndarray:
     return rows.sort_values(["n", "id"], ascending=[False, True])["id"].to_numpy(dtype=np.uint32)
 
 
-def write_blocks(encoded: DataFrame, path: str) -> None:
+def write_blocks(encoded: DataFrame, path: str, id_type: str) -> None:
     """Write ``(doc_id, ids)`` as blocks in ascending document order."""
     spark = encoded.sparkSession
-    by_rank = id_ranks(encoded)
+    by_rank = id_ranks(encoded, id_type)
     rank_of = np.zeros(int(by_rank.max(initial=0)) + 1, dtype=np.uint32)
     rank_of[by_rank] = np.arange(len(by_rank), dtype=np.uint32)
 
@@ -160,8 +169,8 @@ def write_blocks(encoded: DataFrame, path: str) -> None:
             for at in range(0, batch.num_rows, BLOCK_DOCUMENTS):
                 part = batch.slice(at, BLOCK_DOCUMENTS)
                 texts = part.column("ids").to_pylist()
-                control, data = pack(rank_of[np.frombuffer(b"".join(texts), dtype="<u4")])
-                lengths = [len(t) // 4 for t in texts]
+                control, data = pack(rank_of[np.frombuffer(b"".join(texts), dtype=id_type)])
+                lengths = [len(t) // np.dtype(id_type).itemsize for t in texts]
                 yield pa.RecordBatch.from_pydict({
                     "shard": pa.array([shard], pa.int32()), "first": pa.array([first], pa.int64()),
                     "doc_ids": pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())),
