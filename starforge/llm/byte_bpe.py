@@ -16,6 +16,7 @@ token.
 from __future__ import annotations
 
 import base64
+import functools
 import re
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.executors import arrow_function
-from starforge.llm.pieces import LONGEST_KEPT, MAX_PIECES, PieceMemory, resident
+from starforge.llm.pieces import LONGEST_KEPT, MAX_PIECES, byte_batches, resident
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -101,9 +102,9 @@ class Vocabulary:
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=1)
-        self.apart = PieceMemory(self._stay_apart, limit=2_000_000)
+        self.apart: dict[int, bool] = {}
         self.length = {rank: len(token) for token, rank in ranks.items()}
-        self.edges = PieceMemory(lambda key: self._edges(*key))
+        self.edges = functools.cache(self._edges)
         # Tokens that merging cannot produce occur only as whole matches.
         self.merged = {token: rank for token, rank in ranks.items() if self._is_made(token)}
 
@@ -137,16 +138,16 @@ class Vocabulary:
         while len(parts) > 2:
             self._merge_once(parts)
         first, last = (self.ranks[p] for p in parts)
-        return self.edges[first,][0] + [data], self.edges[last,][1] + [data]
+        return self.edges(first)[0] + [data], self.edges(last)[1] + [data]
 
-    def _stay_apart(self, pair: tuple[int, int]) -> bool:
+    def stay_apart(self, first: int, second: int) -> bool:
         """Whether no merge crosses the boundary between two tokens.
 
         Both sides are merged in the order of ranks.  A pair across the
         boundary merges if its rank comes before the next merge on either
         side; of equal ranks the leftmost merges first.
         """
-        ranks, left, right = self.ranks, self.edges[pair[0],][1], self.edges[pair[1],][0]
+        ranks, left, right = self.ranks, self.edges(first)[1], self.edges(second)[0]
         i = j = 0
         while True:
             next_left = ranks[left[i + 1]] if i + 1 < len(left) else _NO_RANK
@@ -164,12 +165,22 @@ class Vocabulary:
     def extend(self, data: bytes, last: list[int], stop: int) -> None:
         """Append the entries of the prefixes up to ``stop`` bytes."""
         token_of, apart, longest = self.merged.get, self.apart, self.longest
+        if len(apart) > MAX_PIECES:
+            apart.clear()
         for end in range(len(last), stop + 1):
             for start in range(end - longest if end > longest else 0, end):
                 token = token_of(data[start:end])
-                if token is not None and (not start or apart[last[start], token]):
-                    last.append(token)
-                    break
+                if token is None:
+                    continue
+                if start:
+                    pair = last[start] << 32 | token
+                    fits = apart.get(pair)
+                    if fits is None:
+                        fits = apart[pair] = self.stay_apart(last[start], token)
+                    if not fits:
+                        continue
+                last.append(token)
+                break
             else:
                 raise ValueError(f"the ranks hold no token for byte {data[end - 1]}")
 
@@ -230,7 +241,8 @@ def encode(spark: SparkSession, text: Column | str, ranks_path: str) -> Column:
     @arrow_function("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
         encoder = resident("byte_bpe_encoder", name, lambda: TextEncoder(_ranks(name)))
-        return _as_lists(encoder.encode([t or "" for t in texts.to_pylist()]))
+        batches = byte_batches(t or "" for t in texts.to_pylist())
+        return _as_lists([ids for batch in batches for ids in encoder.encode(batch)])
 
     return token_ids(text)
 

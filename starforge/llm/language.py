@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.executors import arrow_function
-from starforge.llm.pieces import MAX_PIECES, resident
+from starforge.llm.pieces import MAX_PIECES, byte_batches, resident
 
 ORDER = 4
 SAMPLE_PER_LANGUAGE = 1000
@@ -253,6 +253,8 @@ def identify(text: Column | str, models: LanguageModels) -> Column:
     @arrow_function(RESULT)
     def found(texts: pa.Array) -> pa.Array:
         scorer = resident("language_scorer", key, lambda: TextScorer(models))
-        return pa.RecordBatch.from_pydict(scorer.identify([t or "" for t in texts.to_pylist()])).to_struct_array()
+        batches = byte_batches(t or "" for t in texts.to_pylist())
+        parts = [pa.RecordBatch.from_pydict(scorer.identify(batch)).to_struct_array() for batch in batches]
+        return pa.concat_arrays(parts)
 
     return found(text)

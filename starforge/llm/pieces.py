@@ -7,10 +7,11 @@ afresh when full, which changes no result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterable, Iterator
 
 MAX_PIECES = 1_000_000
 LONGEST_KEPT = 64
+BATCH_BYTES = 4 << 20
 
 _kept: dict[str, tuple[Hashable, object]] = {}
 
@@ -42,3 +43,18 @@ class PieceMemory(dict):
                 self.clear()
             self[piece] = value
         return value
+
+
+def byte_batches(texts: Iterable[str], max_bytes: int = BATCH_BYTES) -> Iterator[list[str]]:
+    """Group texts into batches of about equal, bounded size; a longer text
+    is a batch by itself."""
+    batch, size = [], 0
+    for text in texts:
+        more = 4 * len(text)
+        if batch and size + more > max_bytes:
+            yield batch
+            batch, size = [], 0
+        batch.append(text)
+        size += more
+    if batch:
+        yield batch

@@ -11,17 +11,14 @@ kept.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
-
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.executors import arrow_function
-from starforge.llm.pieces import LONGEST_KEPT, MAX_PIECES, resident
+from starforge.llm.pieces import LONGEST_KEPT, MAX_PIECES, byte_batches, resident
 
-BATCH_BYTES = 4 << 20
 _SINGLE_SPACE = re.compile(r"(?<=[^ ]) (?=[^ ])")
 
 
@@ -32,21 +29,6 @@ def split_safely(text: str) -> list[str]:
     return parts if "" not in parts else _SINGLE_SPACE.split(text)
 
 
-def byte_batches(parts: Iterable[str], max_bytes: int = BATCH_BYTES) -> Iterator[list[str]]:
-    """Group parts into batches of about equal, bounded size; a longer part
-    is a batch by itself."""
-    batch, size = [], 0
-    for part in parts:
-        more = 4 * len(part)
-        if batch and size + more > max_bytes:
-            yield batch
-            batch, size = [], 0
-        batch.append(part)
-        size += more
-    if batch:
-        yield batch
-
-
 class TokenCounter:
     def __init__(self, model_file: str):
         from sentencepiece import SentencePieceProcessor
@@ -81,6 +63,7 @@ def token_count(spark: SparkSession, text: Column | str, model_path: str) -> Col
     @arrow_function("long")
     def lengths(texts: pa.Array) -> pa.Array:
         counter = resident("token_counter", name, lambda: TokenCounter(SparkFiles.get(name)))
-        return pa.array(counter.counts([t or "" for t in texts.to_pylist()]), pa.int64())
+        batches = byte_batches(t or "" for t in texts.to_pylist())
+        return pa.array([n for batch in batches for n in counter.counts(batch)], pa.int64())
 
     return lengths(text)
