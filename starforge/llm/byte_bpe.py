@@ -27,7 +27,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.executors import arrow_function
-from starforge.llm.pieces import LONGEST_KEPT, MAX_PIECES, byte_batches, resident
+from starforge.llm.pieces import LONGEST_KEPT, byte_batches, resident
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -37,6 +37,9 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 _STRETCH = re.compile(r"[^\S\x1c-\x1f]*(?:\S|[\x1c-\x1f])+|[^\S\x1c-\x1f]+")
 
 _NO_RANK = 1 << 60
+# Larger batches share more prefixes; memory is kept apart for stretches and pairs.
+LEARNED_BYTES = 32 << 20
+REMEMBERED = 400_000
 
 
 def read_ranks(lines) -> dict[bytes, int]:
@@ -165,7 +168,7 @@ class Vocabulary:
     def extend(self, data: bytes, last: list[int], stop: int) -> None:
         """Append the entries of the prefixes up to ``stop`` bytes."""
         token_of, apart, longest = self.merged.get, self.apart, self.longest
-        if len(apart) > MAX_PIECES:
+        if len(apart) > REMEMBERED:
             apart.clear()
         for end in range(len(last), stop + 1):
             for start in range(end - longest if end > longest else 0, end):
@@ -208,7 +211,7 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [_STRETCH.findall(t) for t in texts]
-        if len(self.known) > MAX_PIECES:
+        if len(self.known) > REMEMBERED:
             self.known.clear()
         new = set().union(*split) - self.known.keys()
         self._learn(new)
@@ -241,7 +244,7 @@ def encode(spark: SparkSession, text: Column | str, ranks_path: str) -> Column:
     @arrow_function("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
         encoder = resident("byte_bpe_encoder", name, lambda: TextEncoder(_ranks(name)))
-        batches = byte_batches(t or "" for t in texts.to_pylist())
+        batches = byte_batches((t or "" for t in texts.to_pylist()), LEARNED_BYTES)
         return _as_lists([ids for batch in batches for ids in encoder.encode(batch)])
 
     return token_ids(text)
