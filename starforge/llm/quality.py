@@ -28,6 +28,7 @@ from starforge.llm.pieces import PieceMemory, resident
 
 BUCKETS = 10_000
 TARGET_SAMPLE = 20_000
+TARGET_MIX = 0.5
 _TOKENS = re.compile(r"\w+|[^\w\s]+")
 _REPEAT = np.uint64(1)
 
@@ -70,10 +71,17 @@ def ngram_counts(texts: DataFrame, text_col: str = "text", buckets: int = BUCKET
     return out
 
 
-def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
+def log_ratios(target: np.ndarray, raw: np.ndarray, mix: float = TARGET_MIX) -> np.ndarray:
     """Per bucket: log of its probability in the target over that in the raw
-    corpus, both smoothed by one occurrence."""
-    return np.log((target + 1) / (target + 1).sum()) - np.log((raw + 1) / (raw + 1).sum())
+    corpus.
+
+    The target model takes the share ``mix`` from the target's counts and
+    the rest from the raw corpus.  An n-gram that a small target happens to
+    lack then says little by itself, at any size of the tables.
+    """
+    usual = (raw + 1) / (raw + 1).sum()
+    wanted = target / target.sum() if target.sum() else usual
+    return np.log(mix * wanted / usual + 1 - mix)
 
 
 def log_weight(text: Column | str, ratios: np.ndarray) -> Column:
