@@ -106,7 +106,9 @@ def kneser_ney(languages: list[str], counts: dict[str, dict[str, int]]) -> Langu
     alphabet = max(2, len(set().union(*tables[1])) + 1)
     base = np.zeros(len(languages))
     for n in range(1, ORDER + 1):
-        names = sorted(set().union(*tables[n]))
+        # Word starts are contexts without being n-grams that occur.
+        contexts = [{gram[:-1] for gram in longer} for longer in tables.get(n + 1, [])]
+        names = sorted(set().union(*tables[n], *contexts))
         codes = np.frombuffer("".join(names).encode("utf-32-le"), dtype="<u4").astype(np.uint64)
         hashes = _gram_hashes(codes, np.arange(len(names)) * n + n - 1, n)
         order = np.argsort(hashes)
@@ -130,10 +132,7 @@ def kneser_ney(languages: list[str], counts: dict[str, dict[str, int]]) -> Langu
                 if n == 1:
                     base[k] = weight / alphabet
                 else:
-                    # A context that never ends a word is an n-gram itself.
-                    at = rows_before.get(context)
-                    if at is not None:
-                        backoff[n - 1][at, k] = weight
+                    backoff[n - 1][rows_before[context], k] = weight
         rows_before = row
     base[base == 0] = 1 / alphabet
     return LanguageModels(languages, grams, share, backoff, base)
