@@ -24,6 +24,8 @@ _SINGLE_SPACE = re.compile(r"(?<=[^ ]) (?=[^ ])")
 
 def split_safely(text: str) -> list[str]:
     """Parts of a text whose token counts add up to the text's."""
+    # The library writes spaces as this mark, so the mark itself is a space.
+    text = text.replace("▁", " ")
     parts = text.split(" ")
     # An empty part means spaces in a row, which may form tokens together.
     return parts if "" not in parts else _SINGLE_SPACE.split(text)
