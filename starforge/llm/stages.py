@@ -41,9 +41,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
     group and all stay.
     """
     groups = simhash.near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first")).distinct()
+    first = groups.where("doc_id = component_id").select("doc_id").distinct()
     named = docs.where("doc_id is not null")
-    return (named.join(first, F.col("doc_id") == F.col("first"), "left_semi").dropDuplicates(["doc_id"])
+    return (named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
             .unionByName(docs.where("doc_id is null")))
 
 
