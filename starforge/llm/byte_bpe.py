@@ -18,9 +18,11 @@ from __future__ import annotations
 import base64
 import functools
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
@@ -206,16 +208,19 @@ class TextEncoder:
             else:
                 table.set(match)
                 ids[match] = table.tokens()
+        coded = {match: array("i", tokens).tobytes() for match, tokens in ids.items()}
         for stretch, matches in split.items():
-            self.known[stretch] = np.array([i for m in matches for i in ids[m]], dtype="<i4").tobytes()
+            self.known[stretch] = coded[matches[0]] if len(matches) == 1 else b"".join([coded[m] for m in matches])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [_STRETCH.findall(t) for t in texts]
+        present = set().union(*split)
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = set().union(*split) - self.known.keys()
+            # What these texts repeat is likely to come again.
+            self.known = {s: self.known[s] for s in present & self.known.keys()}
+        new = present - self.known.keys()
         self._learn(new)
-        out = [np.frombuffer(b"".join(map(self.known.__getitem__, s)), dtype="<i4") for s in split]
+        out = [np.frombuffer(b"".join(map(self.known.__getitem__, s)), dtype=np.int32) for s in split]
         for stretch in new:
             if len(stretch) > LONGEST_KEPT:
                 del self.known[stretch]
@@ -247,7 +252,8 @@ def encode(spark: SparkSession, text: Column | str, ranks_path: str) -> Column:
         batches = byte_batches((t or "" for t in texts.to_pylist()), LEARNED_BYTES)
         return _as_lists([ids for batch in batches for ids in encoder.encode(batch)])
 
-    return token_ids(text)
+    # Columns made from the ids would otherwise each encode the text again.
+    return token_ids.asNondeterministic()(text)
 
 
 def decode(spark: SparkSession, ids: Column | str, ranks_path: str) -> Column:
@@ -259,6 +265,8 @@ def decode(spark: SparkSession, ids: Column | str, ranks_path: str) -> Column:
     def text_bytes(lists: pa.Array) -> pa.Array:
         token = resident("byte_bpe_decoder", name,
                          lambda: {rank: data for data, rank in _ranks(name).items()}).__getitem__
-        return pa.array([b"".join(map(token, ids or ())) for ids in lists.to_pylist()], pa.binary())
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+        ids = lists.flatten().to_numpy(zero_copy_only=False)
+        return pa.array([b"".join(map(token, part.tolist())) for part in np.split(ids, ends)[:-1]], pa.binary())
 
     return text_bytes(ids)
