@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starforge.functions.numeric import plain_number
+
 # Yes/no flags: output column and the attribute key it reads.
 FLAG_KEYS = {
     "card_accepted": "BusinessAcceptsCreditCards",
@@ -45,7 +47,7 @@ def flag(attrs: Column, key: str) -> Column:
 
 def price_value(attrs: Column) -> Column:
     """The price level as a number; NULL when absent or not numeric."""
-    return attrs.getItem(PRICE_KEY).try_cast("double")
+    return plain_number(attrs.getItem(PRICE_KEY))
 
 
 def price_range(attrs: Column) -> Column:

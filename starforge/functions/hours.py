@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.functions.numeric import plain_number
+
 # Tie rule for the most frequent closing time: when every tied value is later
 # than this hour, the latest wins, otherwise the earliest.
 LATE_CLOSING_HOUR = 6.0
@@ -30,7 +32,7 @@ def side(value: Column, index: int) -> Column:
 
 def legacy_time(text: Column) -> Column:
     """``"9:30"`` read as the number 9.3; NULL when it does not read."""
-    return F.replace(text, F.lit(":"), F.lit(".")).try_cast("double")
+    return plain_number(F.replace(text, F.lit(":"), F.lit(".")))
 
 
 def decimal_time(text: Column) -> Column:

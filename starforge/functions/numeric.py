@@ -6,6 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def plain_number(text: Column) -> Column:
+    """A text such as ``12``, ``-3`` or ``4.5`` as a number; anything else,
+    ``2d``, ``NaN`` and ``Infinity`` included, is NULL."""
+    return F.when(text.rlike(r"^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\s*$"), text.try_cast("double"))
+
+
 def or_zero(value: Column) -> Column:
     """The value, or 0.0 when it is NULL or NaN."""
     return F.coalesce(F.nanvl(value, F.lit(0.0)), F.lit(0.0))

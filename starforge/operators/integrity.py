@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import with_known_flag
+from starforge.operators.joins import join_aggregate, known_keys, with_known_flag
 
 
 def orphan_counts(source: str, facts: DataFrame, id_col: str, dim: DataFrame,
@@ -18,7 +18,9 @@ def orphan_counts(source: str, facts: DataFrame, id_col: str, dim: DataFrame,
     id), so the join to the dimension sees one row per distinct id.
     """
     per_id = facts.groupBy(F.col(id_col).alias(dim_key)).agg(F.count(F.lit(1)).alias("n"))
-    flagged = with_known_flag(per_id, dim, dim_key, "known")
+    # No id repeats on either side, so there is no hot key to split.
+    flagged = join_aggregate(per_id, known_keys(dim, dim_key, "known"), dim_key).withColumn(
+        "known", F.coalesce("known", F.lit(False)))
     return flagged.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(~F.col("known"), F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),

@@ -1,18 +1,16 @@
 """Fact-to-dimension joins.
 
-A dimension is broadcast only when a row-count bound is proven by a
-bounded scan (``limit(n + 1).count()`` stops after n + 1 rows) and its
-projected width is fixed and small.  Otherwise the join is a shuffle join
-that splits hot keys: one key may carry a third of the fact rows, so the
-heaviest keys are found with a partially aggregated top-k, their fact rows
-are spread over several salt values, and only their dimension rows are
-replicated once per salt.  Adaptive execution's skew-join rule remains as a
-second line for skew the top-k did not see.
+A dimension is broadcast only when its counted rows, at their projected
+width, fit the limit.  Otherwise the join is a shuffle join that splits hot
+keys: one key may carry a third of the fact rows, so each hot key is cut
+into pieces by its number of rows, and only its dimension row is repeated
+once per piece.  Adaptive execution's skew-join rule remains as a second
+line for the keys below that.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,8 +21,8 @@ _WIDTH = {T.StringType: 48, T.DoubleType: 8, T.LongType: 8, T.IntegerType: 4,
 
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # Session settings that override the defaults of this module.
-BROADCAST_BYTES_CONF = "starforge.join.maxBroadcastBytes"
-HOT_KEY_ROWS_CONF = "starforge.join.hotKeyRows"
+BROADCAST_BYTES_CONF = "spark.starforge.join.maxBroadcastBytes"
+HOT_KEY_ROWS_CONF = "spark.starforge.join.hotKeyRows"
 
 
 def _setting(df: DataFrame, conf: str, default: int) -> int:
@@ -58,56 +56,64 @@ def fits_broadcast(df: DataFrame, max_bytes: int | None = None,
         return False
     max_rows = max_bytes // width
     counted = df if rows_bound is None else rows_bound
-    return counted.limit(max_rows + 1).count() <= max_rows
+    return counted.count() <= max_rows
 
 
-# Hot-key splitting for shuffle joins: the number of heaviest keys examined,
-# the row count from which a key is split, and the number of pieces.
-HOT_KEYS = 64
+# Rows of a key that one task takes, and the share of all rows from which a
+# key counts as hot.  The share bounds the list of hot keys at any size.
 HOT_KEY_ROWS = 1_000_000
-SALTS = 32
-_SALT, _HOT = "__salt", "__hot"
+HOT_SHARE = 1e-4
+_SALT, _PIECES = "__salt", "__pieces"
 
 
-def hot_keys(fact: DataFrame, key: str, top: int = HOT_KEYS, min_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """The at most ``top`` keys with at least ``min_rows`` fact rows.
+def hot_keys(fact: DataFrame, key: str, piece_rows: int = HOT_KEY_ROWS, share: float = HOT_SHARE) -> DataFrame:
+    """``(key, __pieces)`` for keys with over ``piece_rows`` rows and the given
+    share of all rows, with the pieces to cut each into.
 
-    Counting is partially aggregated, and the top-k is a bounded
-    TakeOrderedAndProject, so the result is small by construction.
+    At most ``1 / share`` keys qualify, so the list may pass through the
+    Spark driver; later plans then don't count again.
     """
-    counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
-    heavy = counts.where(F.col("__rows") >= F.lit(min_rows)).orderBy(F.col("__rows").desc()).limit(top)
-    return heavy.select(key)
+    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
+    least = max(piece_rows, int(share * fact.select(key).count()))
+    rows = [(r[0], -(-r[1] // piece_rows)) for r in counts.where(F.col("__rows") > least).collect()]
+    schema = T.StructType([fact.schema[key], T.StructField(_PIECES, T.IntegerType())])
+    return fact.sparkSession.createDataFrame(rows, schema)
 
 
-def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str, hot: DataFrame,
-                salts: int = SALTS, seed: int = 17) -> DataFrame:
-    """Shuffle join with the keys in ``hot`` split ``salts`` ways.
+def row_salt(fact: DataFrame, key: str, pieces: Column) -> Column:
+    """A number below ``pieces`` that depends on the row's other values only,
+    so a recomputed task gives each row the same one in any order of rows."""
+    others = [f.name for f in fact.schema.fields if f.name != key and not isinstance(f.dataType, T.MapType)]
+    return F.pmod(F.xxhash64(*others), pieces).cast("int") if others else F.lit(0)
 
-    A hot key's fact rows take a pseudo-random salt in ``[0, salts)``; its
-    dimension row is repeated once per salt; every other key keeps salt 0.
-    Each fact row still meets exactly one copy of its dimension row, so the
-    result equals the plain join.  The salt is seeded per partition, so a
-    recomputed task assigns the same salts.
+
+def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str, hot: DataFrame) -> DataFrame:
+    """Shuffle join with every key in ``hot`` split into its pieces.
+
+    A hot key's fact rows are spread by :func:`row_salt` and its dimension
+    row is repeated once per piece; every other key has one piece.  Each
+    fact row still meets exactly one copy of its dimension row, so the
+    result equals the plain join.  Rows without a key match nothing and are
+    spread as well.
     """
-    flags = F.broadcast(hot.select(key).withColumn(_HOT, F.lit(True)))
-    f = fact.join(flags, on=key, how="left").withColumn(
-        _SALT, F.when(F.col(_HOT), (F.rand(seed) * salts).cast("int")).otherwise(F.lit(0))).drop(_HOT)
-    d = dim.join(flags, on=key, how="left").withColumn(
-        _SALT, F.explode(F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(salts - 1)))
-                         .otherwise(F.array(F.lit(0))))).drop(_HOT)
+    hot = F.broadcast(hot)
+    pieces = F.when(F.col(key).isNull(), F.lit(1000)).otherwise(F.coalesce(F.col(_PIECES), F.lit(1)))
+    f = fact.join(hot, on=key, how="left").withColumn(_SALT, row_salt(fact, key, pieces)).drop(_PIECES)
+    d = dim.join(hot, on=key, how="left").withColumn(
+        _SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_PIECES), F.lit(1)) - 1))).drop(_PIECES)
     return f.join(d, on=[key, _SALT], how=how).drop(_SALT)
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on: str | list[str], how: str = "left",
                    max_broadcast_bytes: int | None = None,
                    rows_bound: DataFrame | None = None,
-                   hot_key_rows: int | None = None, salts: int = SALTS) -> DataFrame:
+                   hot_key_rows: int | None = None, counted: DataFrame | None = None) -> DataFrame:
     """Join a fact table to a dimension keyed by ``on``.
 
     The dimension must have unique keys; the join then never multiplies fact
     rows.  It is broadcast when provably small, otherwise shuffled with its
-    hot keys split (:func:`salted_join`).
+    hot keys split (:func:`salted_join`).  ``counted`` is the source table of
+    ``fact``; counting its keys avoids running ``fact``'s own plan for them.
     """
     if fits_broadcast(dim, max_broadcast_bytes, rows_bound):
         return fact.join(F.broadcast(dim), on=on, how=how)
@@ -118,18 +124,17 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on: str | list[str], how: st
     if isinstance(on, str) and how in ("inner", "left"):
         if hot_key_rows is None:
             hot_key_rows = _setting(fact, HOT_KEY_ROWS_CONF, HOT_KEY_ROWS)
-        return salted_join(fact, dim, on, how, hot_keys(fact, on, min_rows=hot_key_rows), salts)
+        return salted_join(fact, dim, on, how, hot_keys(fact if counted is None else counted, on, hot_key_rows))
     return fact.join(dim, on=on, how=how)
 
 
 def keep_known(fact: DataFrame, dim: DataFrame, key: str,
-               max_broadcast_bytes: int | None = None) -> DataFrame:
-    """Fact rows whose ``key`` is in the dimension (a left-semi join, which
-    never multiplies rows, so the dimension needs no de-duplication)."""
+               max_broadcast_bytes: int | None = None, counted: DataFrame | None = None) -> DataFrame:
+    """Fact rows whose ``key`` is in the dimension."""
     keys = dim.select(key)
     if fits_broadcast(keys, max_broadcast_bytes):
-        keys = F.broadcast(keys)
-    return fact.join(keys, on=key, how="left_semi")
+        return fact.join(F.broadcast(keys), on=key, how="left_semi")
+    return join_dimension(fact, keys.distinct(), key, "inner", 0, keys, counted=counted)
 
 
 def join_aggregate(left: DataFrame, aggregated: DataFrame, on: str | list[str],

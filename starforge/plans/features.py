@@ -128,8 +128,8 @@ def training_ratings(ratings: DataFrame, reviewers: DataFrame, businesses: DataF
     """Valid ratings, one per review_id, whose user and business are known,
     with the reviewer feature columns (``average_stars`` among them)."""
     rated = clean_ratings(ratings, RATING_COLUMNS)
-    rated = join_dimension(rated, reviewer_features(reviewers), "user_id", "inner")
-    return keep_known(rated, businesses, "business_id")
+    rated = join_dimension(rated, reviewer_features(reviewers), "user_id", "inner", counted=ratings)
+    return keep_known(rated, businesses, "business_id", counted=ratings)
 
 
 def training_profiles(ratings: DataFrame, reviewers: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -188,9 +188,9 @@ def scoring_table(pairs: DataFrame, reviewers: DataFrame, business_features: Dat
     the size of the business feature table for the broadcast decision.
     """
     out = pairs.select("user_id", "business_id", "stars")
-    out = join_dimension(out, reviewer_features(reviewers), "user_id", "left")
+    out = join_dimension(out, reviewer_features(reviewers), "user_id", "left", counted=pairs)
     bound = businesses.select("business_id") if businesses is not None else None
-    out = join_dimension(out, business_features, "business_id", "left", rows_bound=bound)
+    out = join_dimension(out, business_features, "business_id", "left", rows_bound=bound, counted=pairs)
     cols = ["user_id", "business_id", "stars", *REVIEWER_COLUMNS, *BUSINESS_COLUMNS]
     if profiles is not None:
         out = join_aggregate(out, profiles, "user_id", "left")

@@ -9,9 +9,11 @@ recompute from the table instead of from the sources.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,27 @@ def default_model_dir(spark: SparkSession, tables_dir: str,
     return work_path(spark, "models", f"v{__version__}", key)
 
 
+def _current_path(spark: SparkSession, tables_dir: str) -> str:
+    return work_path(spark, "models", "current", hashlib.sha256(tables_dir.encode()).hexdigest()[:16])
+
+
+def set_current_model(spark: SparkSession, tables_dir: str, model_dir: str) -> None:
+    """Record the model that scoring uses for a folder of tables."""
+    (spark.createDataFrame([(model_dir,)], "model_dir string").coalesce(1)
+     .write.mode("overwrite").json(_current_path(spark, tables_dir)))
+
+
+def current_model_dir(spark: SparkSession, tables_dir: str) -> str:
+    """The model that training last saved for these tables, though they have
+    changed since; the folder for a first one where none was trained."""
+    try:
+        return spark.read.schema("model_dir string").json(_current_path(spark, tables_dir)).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return default_model_dir(spark, tables_dir)
+
+
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder of the shared work folder and read it back."""
     path = fresh_work_path(spark, "stage", name)
@@ -46,16 +69,16 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Business feature tables written for a model folder in this application.
-# The folder's key fixes the inputs, and the features use the model's saved
-# vocabulary and fills, so fitting and scoring share one table.
-_BUSINESS_FEATURES: dict[tuple[str, str], DataFrame] = {}
+# Business feature tables written in this application, by model folder and
+# state of the source tables.  The features use the model's saved vocabulary
+# and fills, so fitting and scoring share one table.
+_BUSINESS_FEATURES: dict[tuple[str, str, str], DataFrame] = {}
 
 
 def business_features_for(spark: SparkSession, t: Tables, saved_artefacts: feat.FeatureArtefacts,
                           model_dir: str) -> DataFrame:
     """The business feature table for a model, computed and written once."""
-    key = (spark.sparkContext.applicationId, model_dir)
+    key = (spark.sparkContext.applicationId, model_dir, tables_fingerprint(spark, t.tables_dir, MODEL_INPUTS))
     if key not in _BUSINESS_FEATURES:
         _BUSINESS_FEATURES[key] = materialize(
             spark, business_features_with(t, saved_artefacts), "business_features")
@@ -90,6 +113,7 @@ def saved_or_fitted(spark: SparkSession, tables_dir: str, model_dir: str | None
     saved = _IN_MEMORY.get(key) or M.try_load(spark, model_dir)
     if saved is None:
         saved = fit_rating_model(spark, tables_dir, model_dir, settings)
+        set_current_model(spark, tables_dir, model_dir)
     _IN_MEMORY[key] = saved
     return saved
 
@@ -105,24 +129,28 @@ def score_pairs(t: Tables, saved: M.SavedModel, pairs: DataFrame | None = None,
     return M.predict(saved.model, rows, ["user_id", "business_id", "stars"])
 
 
-def _score_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model_dir = default_model_dir(spark, tables_dir)
-    saved = saved_or_fitted(spark, tables_dir, model_dir)
+def _score_holdout(spark: SparkSession, tables_dir: str, model_dir: str,
+                   settings: M.BoostSettings = M.PRODUCTION) -> DataFrame:
+    saved = saved_or_fitted(spark, tables_dir, model_dir, settings)
     t = Tables(spark, tables_dir)
     return score_pairs(t, saved, business_features=business_features_for(spark, t, saved.artefacts, model_dir))
 
 
-def train_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit (or reuse) the saved rating model and report feature importances."""
-    saved = saved_or_fitted(spark, tables_dir)
+def train_rating_model(spark: SparkSession, tables_dir: str,
+                       settings: M.BoostSettings = M.PRODUCTION) -> DataFrame:
+    """Fit the rating model, or reuse the one saved for unchanged tables, make
+    it the one that scoring uses, and report feature importances."""
+    model_dir = default_model_dir(spark, tables_dir, settings)
+    saved = saved_or_fitted(spark, tables_dir, model_dir, settings)
+    set_current_model(spark, tables_dir, model_dir)
     return M.feature_importances(spark, saved.model, saved.features)
 
 
-def score_holdout_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every holdout pair with the saved model; write the predictions CSV."""
-    scored = _score_holdout(spark, tables_dir)
-    path = output_path(spark, tables_dir, "scored_predictions")
-    sinks.write_predictions(spark, scored, path)
+def score_holdout_pairs(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score every holdout pair with the current model, which is not fitted
+    again when the tables change; write the predictions CSV."""
+    scored = materialize(spark, _score_holdout(spark, tables_dir, current_model_dir(spark, tables_dir)), "scored")
+    sinks.write_predictions(spark, scored, output_dir or output_path(spark, tables_dir, "scored_predictions"))
     return scored
 
 
@@ -134,25 +162,31 @@ def report(scored: DataFrame) -> DataFrame:
     return hist.withColumn("rmse", F.lit(value).cast("double"))
 
 
-def rating_prediction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rating_prediction_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                          settings: M.BoostSettings = M.PRODUCTION) -> DataFrame:
     """The whole job: features, fit, score every holdout pair, report the
     error and write the predictions.
 
     Returns ``user_id, business_id, stars, prediction``.  The predictions
-    CSV and a JSON error report are written below the job's output folder.
+    CSV and a JSON error report are written below ``output_dir``, or the
+    job's own output folder.
     """
-    staged = materialize(spark, _score_holdout(spark, tables_dir), "scored")
-    sinks.write_predictions(spark, staged, output_path(spark, tables_dir, "predictions"))
+    output_dir = output_dir or output_path(spark, tables_dir)
+    model_dir = default_model_dir(spark, tables_dir, settings)
+    staged = materialize(spark, _score_holdout(spark, tables_dir, model_dir, settings), "scored")
+    set_current_model(spark, tables_dir, model_dir)
+    sinks.write_predictions(spark, staged, f"{output_dir}/predictions")
     summary = report(staged)
     rows = summary.collect()  # five rows
     spark.createDataFrame(rows, summary.schema).coalesce(1).write.mode("overwrite").json(
-        output_path(spark, tables_dir, "report"))
+        f"{output_dir}/report")
     for row in rows:
         log.info("error bucket %s: %s (%.2f%%)", row["bucket"], row["n"], row["pct"] or 0.0)
     log.info("RMSE %s", json.dumps(rows[0]["rmse"] if rows else None))
     return staged
 
 
-def model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def model_evaluation(spark: SparkSession, tables_dir: str,
+                     settings: M.BoostSettings = M.PRODUCTION) -> DataFrame:
     """Error histogram and RMSE of the job's holdout predictions."""
-    return report(rating_prediction_job(spark, tables_dir))
+    return report(rating_prediction_job(spark, tables_dir, settings=settings))

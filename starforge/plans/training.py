@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starforge.operators import metrics
 from starforge.plans import features as feat
 from starforge.plans.outputs import output_path
+from starforge.session import fresh_work_path
 from starforge.sources import sinks
 from starforge.sources.readers import read_table
 
@@ -71,7 +72,9 @@ def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write features and labels as two row-aligned CSV folders and read them back."""
-    training = build_training_features(Tables(spark, tables_dir))
+    staged = fresh_work_path(spark, "stage", "export")
+    build_training_features(Tables(spark, tables_dir)).select("review_id", "stars", *feat.MODEL_FEATURES).write.parquet(staged)
+    training = spark.read.parquet(staged)
     return sinks.export_training(
         spark, training, feat.MODEL_FEATURES,
         output_path(spark, tables_dir, "export", "train_features"),

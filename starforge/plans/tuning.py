@@ -49,6 +49,7 @@ def _gbt(settings: M.BoostSettings, label: str = "label") -> GBTRegressor:
                         maxDepth=settings.max_depth, stepSize=settings.step_size,
                         minInstancesPerNode=settings.min_instances_per_node,
                         featureSubsetStrategy=settings.feature_subset_strategy, seed=settings.seed,
+                        subsamplingRate=settings.subsampling_rate, maxBins=settings.max_bins,
                         checkpointInterval=settings.checkpoint_interval)
 
 
@@ -81,10 +82,13 @@ def grid_search(train: DataFrame, features: list[str], grid: dict[str, list],
         values = {name: pmap[params[name]] for name in names}
         rows.append((int(values.get("max_depth", base.max_depth)),
                      float(values.get("step_size", base.step_size)),
-                     int(values.get("max_iter", base.max_iter)), float(mse)))
-    schema = "max_depth INT, step_size DOUBLE, max_iter INT, mean_mse DOUBLE"
+                     int(values.get("max_iter", base.max_iter)),
+                     int(values.get("min_instances_per_node", base.min_instances_per_node)),
+                     float(values.get("subsampling_rate", base.subsampling_rate)), float(mse)))
+    schema = ("max_depth INT, step_size DOUBLE, max_iter INT, min_instances_per_node INT, "
+              "subsampling_rate DOUBLE, mean_mse DOUBLE")
     out = spark.createDataFrame(rows, schema)
-    order = Window.orderBy("mean_mse", "max_depth", "step_size", "max_iter")
+    order = Window.orderBy("mean_mse", *out.columns[:-1])
     return out.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
@@ -100,11 +104,12 @@ def _training_and_holdout(spark: SparkSession, tables_dir: str):
     return train, holdout
 
 
-def grid_search_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
+def grid_search_tuning(spark: SparkSession, tables_dir: str, grid: dict[str, list] = DEFAULT_GRID,
+                       num_folds: int = 5, base: M.BoostSettings = SEARCH_SETTINGS) -> DataFrame:
     """Grid search over the training table; one row per setting, best first."""
     train, _ = _training_and_holdout(spark, tables_dir)
     train = materialize(spark, imputed(train, feat.MODEL_FEATURES), "tuning_imputed")
-    return grid_search(train, feat.MODEL_FEATURES, DEFAULT_GRID, num_folds=3)
+    return grid_search(train, feat.MODEL_FEATURES, grid, num_folds, base=base)
 
 
 def holdout_rmse(train: DataFrame, holdout: DataFrame, features: list[str],
@@ -141,12 +146,14 @@ def forward_selection(train: DataFrame, holdout: DataFrame, candidates: list[str
     return chosen
 
 
-def forward_feature_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forward_feature_selection(spark: SparkSession, tables_dir: str,
+                              settings: M.BoostSettings = SELECTION_SETTINGS,
+                              max_features: int | None = None) -> DataFrame:
     """Forward selection over the 45 model features; ``step, feature, rmse``."""
     train, holdout = _training_and_holdout(spark, tables_dir)
     train_i = materialize(spark, imputed(train, feat.MODEL_FEATURES), "selection_train")
     holdout_i = materialize(spark, imputed(holdout, feat.MODEL_FEATURES, fit_on=train),
                             "selection_holdout")
-    chosen = forward_selection(train_i, holdout_i, list(feat.MODEL_FEATURES))
+    chosen = forward_selection(train_i, holdout_i, list(feat.MODEL_FEATURES), settings, max_features=max_features)
     rows = [(i + 1, name, float(score)) for i, (name, score) in enumerate(chosen)]
     return spark.createDataFrame(rows, "step INT, feature STRING, rmse DOUBLE")

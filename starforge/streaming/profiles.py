@@ -14,12 +14,11 @@ from starforge.streaming.ratings import valid_unique_ratings
 _STATE_COLUMNS = ["n_ratings", "min_stars", "max_stars", "sq_dev_sum"]
 
 
-def running_profiles(ratings: DataFrame, reviewers: DataFrame, businesses: DataFrame,
-                     late_tolerance: str | None = None) -> DataFrame:
+def running_profiles(ratings: DataFrame, reviewers: DataFrame, businesses: DataFrame) -> DataFrame:
     """Streaming per-user count, min, max and squared-deviation sum of valid,
     de-duplicated ratings of known users and businesses.  The reviewer and
     business tables are static lookups joined to each micro-batch."""
-    rated = valid_unique_ratings(ratings, late_tolerance)
+    rated = valid_unique_ratings(ratings)
     rated = join_dimension(rated, reviewers.select("user_id", "average_stars"), "user_id", "inner")
     rated = keep_known(rated, businesses, "business_id")
     dev = F.pow(F.col("stars") - F.col("average_stars"), 2)

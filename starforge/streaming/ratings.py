@@ -9,27 +9,18 @@ from pyspark.sql import functions as F
 from starforge.operators.ratings import invalid_reason, is_valid
 from starforge.plans.outputs import output_path
 from starforge.sources.schemas import RATINGS
-from starforge.streaming.common import event_time, read_stream, run_to_end
+from starforge.streaming.common import read_stream, run_to_end
 
 
-def valid_unique_ratings(stream: DataFrame, late_tolerance: str | None = None) -> DataFrame:
+def valid_unique_ratings(stream: DataFrame) -> DataFrame:
     """Valid ratings with repeated review_ids dropped.
 
-    By default the stream keeps one state entry per review id seen (in the
+    The stream keeps one state entry per review id seen (in the
     state store, partitioned by review id across tasks), so a copy is
     dropped however late it comes and no row is ever discarded for being
-    late: the tables promise nothing about arrival order.  With
-    ``late_tolerance`` (for example ``"91 days"``) the state is bounded
-    instead: a review id is forgotten once the watermark passes its rating
-    time plus the tolerance, and rows older than the watermark are dropped.
+    late: the tables promise nothing about arrival order.
     """
-    valid = stream.where(is_valid(F.col("stars")))
-    if late_tolerance is None:
-        return valid.dropDuplicates(["review_id"])
-    return (valid.withColumn("_event_time", event_time("rated_at"))
-            .withWatermark("_event_time", late_tolerance)
-            .dropDuplicatesWithinWatermark(["review_id"])
-            .drop("_event_time"))
+    return stream.where(is_valid(F.col("stars"))).dropDuplicates(["review_id"])
 
 
 def quarantine(stream: DataFrame) -> DataFrame:
@@ -40,10 +31,10 @@ def quarantine(stream: DataFrame) -> DataFrame:
 
 def ingest_rating_stream(spark: SparkSession, stream: DataFrame, clean_path: str,
                          quarantine_path: str, checkpoint_path: str,
-                         late_tolerance: str | None = None, available_now: bool = True):
+                         available_now: bool = True):
     """Start (and with ``available_now`` drain) the clean and quarantine
     streams; both append through the file sink's exactly-once commit log."""
-    clean = (valid_unique_ratings(stream, late_tolerance).writeStream.format("parquet")
+    clean = (valid_unique_ratings(stream).writeStream.format("parquet")
              .option("path", clean_path).option("checkpointLocation", f"{checkpoint_path}/clean")
              .outputMode("append"))
     bad = (quarantine(stream).writeStream.format("parquet")

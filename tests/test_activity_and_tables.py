@@ -114,11 +114,23 @@ def test_salted_join_equals_plain_join(spark):
     fact = fact.unionByName(spark.createDataFrame([("missing", 1)], "key string, v long"))
     dim = spark.range(50).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("key"),
                                  (F.col("id") * 10).alias("w"))
-    hot = hot_keys(fact, "key", top=4, min_rows=500)
-    assert [r["key"] for r in hot.collect()] == ["k0"]
+    fact = fact.unionByName(spark.createDataFrame([(None, 5)] * 3, "key string, v long"))
+    hot = hot_keys(fact, "key", 500)
+    assert [tuple(r) for r in hot.collect()] == [("k0", 3)]
     for how in ("inner", "left"):
-        plain = sorted(tuple(r) for r in fact.join(dim, "key", how).collect())
-        salted = sorted(tuple(r) for r in salted_join(fact, dim, "key", how, hot, salts=8).collect())
-        forced = sorted(tuple(r) for r in join_dimension(fact, dim, "key", how, max_broadcast_bytes=0,
-                                                         hot_key_rows=500, salts=8).collect())
+        plain = sorted((tuple(r) for r in fact.join(dim, "key", how).collect()), key=str)
+        salted = sorted((tuple(r) for r in salted_join(fact, dim, "key", how, hot).collect()), key=str)
+        forced = sorted((tuple(r) for r in join_dimension(fact, dim, "key", how, max_broadcast_bytes=0,
+                                                          hot_key_rows=500).collect()), key=str)
         assert salted == plain and forced == plain
+
+
+def test_salts_do_not_depend_on_row_order(spark):
+    from pyspark.sql import functions as F
+
+    from starforge.operators.joins import row_salt
+    fact = spark.range(500).select(F.lit("k").alias("key"), "id")
+    there = {r.id: r.salt for r in fact.withColumn("salt", row_salt(fact, "key", F.lit(7))).collect()}
+    moved = fact.repartition(5).orderBy(F.desc("id"))
+    assert {r.id: r.salt for r in moved.withColumn("salt", row_salt(moved, "key", F.lit(7))).collect()} == there
+    assert set(there.values()) == set(range(7))

@@ -70,3 +70,13 @@ def test_nan_coordinates_become_zero(spark):
     got = _features(spark, rows)
     assert got["c1"]["lat_f"] == 0.0 and got["c1"]["long_f"] == -71.5
     assert not math.isnan(got["c1"]["lat_f"])
+
+
+def test_only_plain_numbers_are_read(spark):
+    from pyspark.sql import functions as F
+
+    from starforge.functions.numeric import plain_number
+    texts = {"2": 2.0, " 3 ": 3.0, "-1.5": -1.5, ".5": 0.5, "2d": None, "10f": None, "NaN": None, "Infinity": None,
+             "": None, "1e3": None, "None": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", plain_number(F.col("t")).alias("n"))
+    assert {r.t: r.n for r in rows.collect()} == texts

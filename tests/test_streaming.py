@@ -111,8 +111,8 @@ def test_profile_stream_ignores_repeats_and_matches_batch(spark):
 def test_profile_stream_with_shuffled_lookups(spark):
     """With broadcasting disabled the static lookups are shuffle-joined to
     the stream; the result is unchanged."""
-    spark.conf.set("starforge.join.maxBroadcastBytes", "0")
+    spark.conf.set("spark.starforge.join.maxBroadcastBytes", "0")
     try:
         test_profile_stream_ignores_repeats_and_matches_batch(spark)
     finally:
-        spark.conf.unset("starforge.join.maxBroadcastBytes")
+        spark.conf.unset("spark.starforge.join.maxBroadcastBytes")

@@ -34,3 +34,9 @@ def test_forward_selection_picks_the_signal_first(spark):
                                       settings=M.BoostSettings(max_iter=3, max_depth=3), parallelism=3)
     assert chosen[0][0] == "signal"
     assert all(b[1] < a[1] for a, b in zip(chosen, chosen[1:]))
+
+
+def test_grid_search_tells_searched_settings_apart(spark):
+    out = tuning.grid_search(_planted(spark), ["signal", "noise_a"], {"min_instances_per_node": [1, 50], "max_iter": [2]},
+                             num_folds=2, parallelism=2)
+    assert {r.min_instances_per_node for r in out.collect()} == {1, 50}
