@@ -31,6 +31,7 @@ RADIUS = 3
 SEED = 42
 TILE = 4096
 _ROWS = 256
+_LINKS_AT_ONCE = 1 << 20
 
 
 def simhash(text: str, shingle_words: int = SHINGLE_WORDS, seed: int = SEED) -> int:
@@ -107,17 +108,27 @@ def links(prints: DataFrame, radius: int = RADIUS, tile: int = TILE) -> DataFram
     pairs = (tiles.select("cell", "tile")
              .withColumn("other_cell", F.explode(F.array(*[F.col("cell") + s for s in _steps(radius)])))
              .join(partners, "other_cell")
-             .where("cell != other_cell or tile <= other_tile"))
+             .where("cell != other_cell or tile <= other_tile")
+             # Few bytes make much work here, so the number of tasks is not left to their size.
+             .repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                          "cell", "tile", "other_cell", "other_tile"))
     joined = pairs.join(tiles, ["cell", "tile"]).join(other, ["other_cell", "other_tile"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            # Most tile pairs hold few links, so their links leave together.
+            found, held = [], 0
             for k in range(batch.num_rows):
                 prints_a, ids_a, prints_b, ids_b = (column[k].values.to_numpy() for column in batch.columns)
                 a, b = compare_tiles(prints_a.view(np.uint64), prints_b.view(np.uint64), radius)
-                ids = np.concatenate([ids_a, ids_b])
-                apart = ids[a] != ids[b]
-                yield pa.RecordBatch.from_arrays([pa.array(ids[a][apart]), pa.array(ids[b][apart])], ["a", "b"])
+                if len(a):
+                    ids = np.concatenate([ids_a, ids_b])
+                    found.append(np.stack([ids[a], ids[b]]))
+                    held += len(a)
+                if held and (held >= _LINKS_AT_ONCE or k == batch.num_rows - 1):
+                    a, b = np.concatenate(found, axis=1)
+                    yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
+                    found, held = [], 0
 
     return joined.select("prints", "ids", "other_prints", "other_ids").mapInArrow(compared, "a long, b long")
 
