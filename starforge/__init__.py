@@ -19,4 +19,4 @@ Layout:
   profiling and scoring
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -3,8 +3,8 @@
     python -m starforge <job> <tables_dir> [<output_dir>]
     spark-submit --py-files starforge.zip starforge/__main__.py <job> <tables_dir> [<output_dir>]
 
-The job's result is written as Parquet to ``output_dir`` (replacing what
-was there), or counted when no output is given.  ``python -m starforge
+The job's result is written as Parquet to ``output_dir``, which must not
+exist yet, or counted when no output is given.  ``python -m starforge
 list`` prints the job names.
 """
 
@@ -54,7 +54,7 @@ def main(argv: list[str]) -> int:
     spark = build_session(app_name=f"starforge-{argv[0]}")
     result = registry[argv[0]](spark, argv[1])
     if len(argv) > 2:
-        result.write.mode("overwrite").parquet(argv[2])
+        result.write.parquet(argv[2])
         print(f"{argv[0]}: written to {argv[2]}")
     else:
         print(f"{argv[0]}: {result.count()} rows")

@@ -1,53 +1,56 @@
 """Ingest jobs over a tables folder: read each source with its declared
-schema, check or clean it, write the clean table and return it read back."""
+schema, check or clean it, write the clean table and return it read back.
+
+Sources are Parquet, or JSON lines or headered CSV with ``layout``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.plans.outputs import output_path
+from starforge.plans.outputs import new_output_path
 from starforge.sources import ingest
-from starforge.sources.readers import read_table
+from starforge.sources.readers import read_source
 
 
-def ingest_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_reviewers(spark: SparkSession, tables_dir: str, layout: str = "parquet") -> DataFrame:
     """Reviewers unchanged; a NULL or repeated user_id fails the job."""
-    return ingest.ingest_dimension(spark, read_table(spark, tables_dir, "reviewers"), "user_id",
-                                   "reviewers", output_path(spark, tables_dir, "clean", "reviewers"))
+    return ingest.ingest_dimension(spark, read_source(spark, tables_dir, "reviewers", layout), "user_id",
+                                   "reviewers", new_output_path(spark, tables_dir, "clean", "reviewers"))
 
 
-def ingest_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_businesses(spark: SparkSession, tables_dir: str, layout: str = "parquet") -> DataFrame:
     """Businesses with string maps kept; a NULL or repeated business_id fails."""
-    return ingest.ingest_dimension(spark, read_table(spark, tables_dir, "businesses"), "business_id",
-                                   "businesses", output_path(spark, tables_dir, "clean", "businesses"))
+    return ingest.ingest_dimension(spark, read_source(spark, tables_dir, "businesses", layout), "business_id",
+                                   "businesses", new_output_path(spark, tables_dir, "clean", "businesses"))
 
 
-def ingest_checkins(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_checkins(spark: SparkSession, tables_dir: str, layout: str = "parquet") -> DataFrame:
     """One check-in row per business_id."""
-    return ingest.ingest_checkins(spark, read_table(spark, tables_dir, "checkins"),
-                                  output_path(spark, tables_dir, "clean", "checkins"))
+    return ingest.ingest_checkins(spark, read_source(spark, tables_dir, "checkins", layout),
+                                  new_output_path(spark, tables_dir, "clean", "checkins"))
 
 
-def ingest_tips(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_tips(spark: SparkSession, tables_dir: str, layout: str = "parquet") -> DataFrame:
     """Tips without rows delivered twice."""
-    return ingest.ingest_tips(spark, read_table(spark, tables_dir, "tips"),
-                              output_path(spark, tables_dir, "clean", "tips"))
+    return ingest.ingest_tips(spark, read_source(spark, tables_dir, "tips", layout),
+                              new_output_path(spark, tables_dir, "clean", "tips"))
 
 
-def ingest_photos(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_photos(spark: SparkSession, tables_dir: str, layout: str = "parquet") -> DataFrame:
     """Photos unchanged; a NULL or repeated photo_id fails the job."""
-    return ingest.ingest_dimension(spark, read_table(spark, tables_dir, "photos"), "photo_id",
-                                   "photos", output_path(spark, tables_dir, "clean", "photos"))
+    return ingest.ingest_dimension(spark, read_source(spark, tables_dir, "photos", layout), "photo_id",
+                                   "photos", new_output_path(spark, tables_dir, "clean", "photos"))
 
 
-def ingest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_ratings(spark: SparkSession, tables_dir: str, layout: str = "parquet") -> DataFrame:
     """Valid ratings, one per review_id; invalid rows go to quarantine."""
-    return ingest.ingest_ratings(spark, read_table(spark, tables_dir, "ratings"),
-                                 output_path(spark, tables_dir, "clean", "ratings"),
-                                 output_path(spark, tables_dir, "quarantine", "ratings"))
+    return ingest.ingest_ratings(spark, read_source(spark, tables_dir, "ratings", layout),
+                                 new_output_path(spark, tables_dir, "clean", "ratings"),
+                                 new_output_path(spark, tables_dir, "quarantine", "ratings"))
 
 
-def ingest_holdout_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_holdout_pairs(spark: SparkSession, tables_dir: str, layout: str = "parquet") -> DataFrame:
     """The pairs to score, unchanged, repeats included."""
-    return ingest.ingest_pairs(spark, read_table(spark, tables_dir, "holdout_pairs"),
-                               output_path(spark, tables_dir, "clean", "holdout_pairs"))
+    return ingest.ingest_pairs(spark, read_source(spark, tables_dir, "holdout_pairs", layout),
+                               new_output_path(spark, tables_dir, "clean", "holdout_pairs"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from starforge import __version__
 from starforge.operators import metrics
 from starforge.plans import features as feat
 from starforge.plans import model as M
-from starforge.plans.outputs import output_path
+from starforge.plans.outputs import new_output_path
 from starforge.plans.training import Tables, business_features_with
 from starforge.session import fresh_work_path, work_path
 from starforge.sources import sinks
@@ -29,6 +30,7 @@ from starforge.sources.readers import tables_fingerprint
 
 log = logging.getLogger(__name__)
 
+_CURRENT_SCHEMA = "model_dir string, saved_at long"
 MODEL_INPUTS = ["reviewers", "businesses", "checkins", "tips", "photos", "ratings"]
 
 
@@ -42,30 +44,33 @@ def default_model_dir(spark: SparkSession, tables_dir: str,
 
 
 def _current_path(spark: SparkSession, tables_dir: str) -> str:
-    return work_path(spark, "models", "current", hashlib.sha256(tables_dir.encode()).hexdigest()[:16])
+    return work_path(spark, "models", f"v{__version__}", "current", hashlib.sha256(tables_dir.encode()).hexdigest()[:16])
 
 
 def set_current_model(spark: SparkSession, tables_dir: str, model_dir: str) -> None:
-    """Record the model that scoring uses for a folder of tables."""
-    (spark.createDataFrame([(model_dir,)], "model_dir string").coalesce(1)
-     .write.mode("overwrite").json(_current_path(spark, tables_dir)))
+    """Record the model that scoring uses for a folder of tables.  Records are
+    only added; the newest counts."""
+    (spark.createDataFrame([(model_dir, time.time_ns())], _CURRENT_SCHEMA).coalesce(1)
+     .write.mode("append").json(_current_path(spark, tables_dir)))
 
 
 def current_model_dir(spark: SparkSession, tables_dir: str) -> str:
     """The model that training last saved for these tables, though they have
     changed since; the folder for a first one where none was trained."""
     try:
-        return spark.read.schema("model_dir string").json(_current_path(spark, tables_dir)).first()[0]
+        newest = (spark.read.schema(_CURRENT_SCHEMA).json(_current_path(spark, tables_dir))
+                  .orderBy(F.desc("saved_at")).first())
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return default_model_dir(spark, tables_dir)
+        newest = None
+    return newest["model_dir"] if newest else default_model_dir(spark, tables_dir)
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder of the shared work folder and read it back."""
     path = fresh_work_path(spark, "stage", name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -148,9 +153,11 @@ def train_rating_model(spark: SparkSession, tables_dir: str,
 
 def score_holdout_pairs(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every holdout pair with the current model, which is not fitted
-    again when the tables change; write the predictions CSV."""
+    again when the tables change; write the predictions CSV to a new folder."""
+    output_dir = output_dir or new_output_path(spark, tables_dir, "scored_predictions")
+    sinks.require_new(spark, output_dir)
     scored = materialize(spark, _score_holdout(spark, tables_dir, current_model_dir(spark, tables_dir)), "scored")
-    sinks.write_predictions(spark, scored, output_dir or output_path(spark, tables_dir, "scored_predictions"))
+    sinks.write_predictions(spark, scored, output_dir)
     return scored
 
 
@@ -168,17 +175,19 @@ def rating_prediction_job(spark: SparkSession, tables_dir: str, output_dir: str
     error and write the predictions.
 
     Returns ``user_id, business_id, stars, prediction``.  The predictions
-    CSV and a JSON error report are written below ``output_dir``, or the
-    job's own output folder.
+    CSV and a JSON error report are written to new folders below
+    ``output_dir``, or below the job's own output folder.
     """
-    output_dir = output_dir or output_path(spark, tables_dir)
+    output_dir = output_dir or new_output_path(spark, tables_dir, "rating_prediction")
+    for part in ("predictions", "report"):
+        sinks.require_new(spark, f"{output_dir}/{part}")
     model_dir = default_model_dir(spark, tables_dir, settings)
     staged = materialize(spark, _score_holdout(spark, tables_dir, model_dir, settings), "scored")
     set_current_model(spark, tables_dir, model_dir)
     sinks.write_predictions(spark, staged, f"{output_dir}/predictions")
     summary = report(staged)
     rows = summary.collect()  # five rows
-    spark.createDataFrame(rows, summary.schema).coalesce(1).write.mode("overwrite").json(
+    spark.createDataFrame(rows, summary.schema).coalesce(1).write.json(
         f"{output_dir}/report")
     for row in rows:
         log.info("error bucket %s: %s (%.2f%%)", row["bucket"], row["n"], row["pct"] or 0.0)

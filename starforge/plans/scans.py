@@ -10,22 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.plans.outputs import output_path
+from starforge.plans.outputs import new_output_path
 from starforge.sources.readers import read_json_lines, read_pairs_csv, read_table
 from starforge.sources.schemas import BUSINESSES
 
 
 def json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Businesses written as JSON lines and read back with the declared schema."""
-    path = output_path(spark, tables_dir, "export", "business_json")
-    read_table(spark, tables_dir, "businesses").write.mode("overwrite").json(path)
+    path = new_output_path(spark, tables_dir, "export", "business_json")
+    read_table(spark, tables_dir, "businesses").write.json(path)
     return read_json_lines(spark, path, BUSINESSES)
 
 
 def ratings_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout pairs written as headered CSV (columns reordered) and read back
     by name, with stars as a double."""
-    path = output_path(spark, tables_dir, "export", "pairs_csv")
+    path = new_output_path(spark, tables_dir, "export", "pairs_csv")
     pairs = read_table(spark, tables_dir, "holdout_pairs")
-    pairs.select("stars", "business_id", "user_id").write.mode("overwrite").option("header", "true").csv(path)
+    pairs.select("stars", "business_id", "user_id").write.option("header", "true").csv(path)
     return read_pairs_csv(spark, path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators import metrics
 from starforge.plans import features as feat
-from starforge.plans.outputs import output_path
+from starforge.plans.outputs import new_output_path
 from starforge.session import fresh_work_path
 from starforge.sources import sinks
 from starforge.sources.readers import read_table
@@ -77,8 +77,8 @@ def training_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     training = spark.read.parquet(staged)
     return sinks.export_training(
         spark, training, feat.MODEL_FEATURES,
-        output_path(spark, tables_dir, "export", "train_features"),
-        output_path(spark, tables_dir, "export", "train_labels"))
+        new_output_path(spark, tables_dir, "export", "train_features"),
+        new_output_path(spark, tables_dir, "export", "train_labels"))
 
 
 def mean_baseline_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,6 +52,27 @@ def read_pairs_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*cols)
 
 
+def read_source(spark: SparkSession, tables_dir: str, name: str, layout: str = "parquet") -> DataFrame:
+    """A source table as it was delivered, with its declared columns.
+
+    ``layout`` is ``parquet``, ``json`` (JSON lines) or ``csv`` (headered,
+    columns found by name), which is also the ending of the file or folder.
+    A CSV value that does not read as its column's type is NULL; tables with
+    map columns have no CSV form.
+    """
+    if layout == "parquet":
+        return read_table(spark, tables_dir, name)
+    path, schema = f"{tables_dir.rstrip('/')}/{name}.{layout}", SCHEMAS[name]
+    if layout == "json":
+        return read_json_lines(spark, path, schema)
+    if layout != "csv" or any(isinstance(f.dataType, T.MapType) for f in schema.fields):
+        raise ValueError(f"{name} cannot be read as {layout}")
+    # A null mark that no text holds keeps quoted empty texts apart from missing ones.
+    raw = (spark.read.option("header", "true").option("mode", "FAILFAST").option("multiLine", "true")
+           .option("nullValue", "\0").csv(path))
+    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def tables_fingerprint(spark: SparkSession, tables_dir: str, names: list[str]) -> str:
     """A short digest of the given tables' files: paths, sizes and
     modification times.

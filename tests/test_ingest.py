@@ -7,10 +7,12 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from starforge.operators.ratings import clean_ratings, quarantined_ratings
+from starforge.plans import ingestion
 from starforge.sources import ingest, sinks
-from starforge.sources.readers import read_json_lines, read_pairs_csv
+from starforge.sources.readers import read_json_lines, read_pairs_csv, read_table
 from starforge.sources.schemas import BUSINESSES
 from tests.builders import table
 
@@ -77,8 +79,9 @@ def test_pairs_csv_and_prediction_round_trip(spark):
     scored = spark.createDataFrame([("u1", "b1", 3.25), ("u1", "b1", 3.25), ("u2", "b2", 1.0 / 3)],
                                    "user_id string, business_id string, prediction double")
     out = f"{folder}/predictions"
-    sinks.write_predictions(spark, scored, out)
-    back = sinks.write_predictions(spark, scored, out)  # a second run replaces the first
+    back = sinks.write_predictions(spark, scored, out)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        sinks.write_predictions(spark, scored.limit(1), out)  # what is there stays
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in scored.collect())
     header = [open(os.path.join(out, p)).readline().strip() for p in os.listdir(out) if p.endswith(".csv")]
     assert set(header) == {"user_id,business_id,prediction"}
@@ -95,3 +98,22 @@ def test_fingerprint_follows_file_changes(spark):
                             {"photo_id": "p2", "business_id": "b2", "caption": ""}]) \
         .write.mode("overwrite").parquet(f"{folder}/photos.parquet")
     assert tables_fingerprint(spark, folder, ["photos"]) != first
+
+
+@pytest.mark.parametrize("name, layout", [("businesses", "json"), ("tips", "json"), ("checkins", "json"),
+                                          ("holdout_pairs", "csv"), ("photos", "csv")])
+def test_every_layout_gives_the_same_clean_table(spark, data_root, name, layout):
+    tables, folder = f"{data_root}/sf0.001", _out()
+    source = read_table(spark, tables, name)
+    # Columns of a CSV may come in any order.
+    source.select(*reversed(source.columns)).write.format(layout).option("header", "true").option(
+        "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").save(f"{folder}/{name}.{layout}")
+    job = getattr(ingestion, f"ingest_{name}")
+    clean, expected = job(spark, folder, layout), job(spark, tables)
+    assert clean.schema == expected.schema
+    assert sorted(map(str, clean.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_maps_have_no_csv_form(spark):
+    with pytest.raises(ValueError, match="businesses"):
+        ingestion.ingest_businesses(spark, "unused", "csv")

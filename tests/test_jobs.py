@@ -21,13 +21,16 @@ def tables(data_root, tmp_path):
 
 def test_whole_job_writes_predictions_and_report(spark, tables, tmp_path):
     pairs = spark.read.parquet(f"{tables}/holdout_pairs.parquet").count()
-    for _ in range(2):  # a second run replaces the first one's files
-        assert modeling.rating_prediction_job(spark, tables, str(tmp_path / "out"), QUICK).count() == pairs
-        lines = spark.read.text(str(tmp_path / "out/predictions"))
+    for run in ("first", "out"):
+        assert modeling.rating_prediction_job(spark, tables, str(tmp_path / run), QUICK).count() == pairs
+        lines = spark.read.text(str(tmp_path / f"{run}/predictions"))
         assert lines.where("value = 'user_id,business_id,prediction'").count() >= 1
         assert lines.where("value != 'user_id,business_id,prediction'").count() == pairs
     report = spark.read.json(str(tmp_path / "out/report")).collect()
     assert len(report) == 5 and sum(r.n for r in report) == pairs
+    with pytest.raises(FileExistsError):  # refused before any work, and nothing is replaced
+        modeling.rating_prediction_job(spark, tables, str(tmp_path / "out"), QUICK)
+    assert spark.read.json(str(tmp_path / "out/report")).count() == 5
     assert modeling.model_evaluation(spark, tables, QUICK).count() == 5
 
 
