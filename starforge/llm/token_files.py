@@ -157,7 +157,8 @@ def id_ranks(encoded: DataFrame, id_type: str) -> np.ndarray:
 
 
 def write_blocks(encoded: DataFrame, path: str, id_type: str) -> None:
-    """Write ``(doc_id, ids)`` as blocks in ascending document order."""
+    """Write ``(doc_id, ids)`` as blocks in ascending document order.  Existing
+    files are never replaced: ``path`` must be new."""
     spark = encoded.sparkSession
     by_rank = id_ranks(encoded, id_type)
     rank_of = np.zeros(int(by_rank.max(initial=0)) + 1, dtype=np.uint32)
@@ -179,9 +180,9 @@ def write_blocks(encoded: DataFrame, path: str, id_type: str) -> None:
                 first += sum(lengths)
 
     (encoded.select("doc_id", "ids").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-     .mapInArrow(blocks, BLOCKS).write.mode("overwrite").parquet(f"{path}/blocks"))
+     .mapInArrow(blocks, BLOCKS).write.parquet(f"{path}/blocks"))
     ranks = [(rank, int(i)) for rank, i in enumerate(by_rank)]
-    spark.createDataFrame(ranks, "rank int, id long").coalesce(1).write.mode("overwrite").parquet(f"{path}/ranks")
+    spark.createDataFrame(ranks, "rank int, id long").coalesce(1).write.parquet(f"{path}/ranks")
 
 
 def read_blocks(spark: SparkSession, path: str) -> DataFrame:
