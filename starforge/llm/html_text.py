@@ -29,6 +29,9 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 # Containers whose end also ends what was left open inside them.
 CONTAINERS = {"article", "aside", "body", "div", "fieldset", "figure", "footer", "form", "header", "main", "menu",
               "nav", "ol", "section", "table", "ul", "dialog", "details", *SKIPPED}
+# All that can stand in a head.  Anything else ends it, as its end tag may be left out.
+HEAD_TAGS = {"html", "head", "title", "base", "basefont", "bgsound", "link", "meta", "style", "script", "noscript",
+             "noframes", "template"}
 PAGE_FURNITURE = {"aside", "footer", "form", "menu", "nav", "dialog", "fieldset"}
 # Words in class, id and role names of containers that hold no main text.
 FURNITURE_NAMES = set("""
@@ -139,7 +142,18 @@ class BlockParser(HTMLParser):
             self.blocks.append(Block(" ".join(words), len(words), self.linked, self.part, self.heading))
         self.text, self.linked = [], 0
 
+    def _close(self, tag: str) -> None:
+        """End the innermost open container of this name and all inside it."""
+        if any(place[0] == tag for place in self.open):
+            while True:
+                closed = self.open.pop()[0]
+                self.skipped -= closed in SKIPPED
+                if closed == tag:
+                    break
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body" or tag not in HEAD_TAGS and self.open and self.open[-1][0] == "head":
+            self._close("head")
         if tag == "br":
             self.text.append(" ")
         elif tag == "a":
@@ -183,14 +197,12 @@ class BlockParser(HTMLParser):
             return
         self._end_block()
         self.heading = False
-        if tag in CONTAINERS and any(t == tag for t, _, _ in self.open):
-            while True:
-                closed = self.open.pop()[0]
-                self.skipped -= closed in SKIPPED
-                if closed == tag:
-                    break
+        if tag in CONTAINERS:
+            self._close(tag)
 
     def handle_data(self, data: str) -> None:
+        if self.skipped and self.open[-1][0] == "head" and data.strip():
+            self._close("head")
         if not self.skipped:
             self.text.append(data)
             if self.in_link:

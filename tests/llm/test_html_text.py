@@ -24,6 +24,12 @@ def test_article_without_the_rest_of_the_page():
     assert main_text(PAGE) == TEXT
 
 
+def test_head_without_end_tag():
+    assert main_text(PAGE.replace("</head>", "")) == TEXT
+    assert main_text(PAGE.replace("</head>", "").replace("<body>", "")) == TEXT
+    assert main_text(f"<head><meta charset=utf-8><title>Bridge</title>{FIRST}") == TEXT.split("\n\n")[1]
+
+
 def test_unmarked_page_is_classified_by_its_blocks():
     page = ("<div><a href=1>Home</a></div><div><a href=2>News</a></div><div><a href=3>About</a></div>"
             f"<div>{FIRST}</div><div>{SECOND}</div><div>{FIRST}</div><div><a href=4>Terms</a></div><div><a href=5>Jobs</a></div>")
