@@ -35,11 +35,16 @@ HEAD_TAGS = {"html", "head", "title", "base", "basefont", "bgsound", "link", "me
 PAGE_FURNITURE = {"aside", "footer", "form", "menu", "nav", "dialog", "fieldset"}
 # Words in class, id and role names of containers that hold no main text.
 FURNITURE_NAMES = set("""
-ad ads adv advert advertisement adsense banner billboard breadcrumb breadcrumbs byline comment comments complementary
-consent contentinfo cookie cookies dialog disclaimer disqus footer form gdpr header login masthead menu modal nav
-navbar navigation newsletter notice notification overlay pager pagination paywall popup privacy promo promoted
-promotion recommended related replies reply respond search share sharing sidebar signup social sponsor sponsored
-subscribe subscription toolbar topbar widget
+ad ads adv advert advertisement adsense billboard breadcrumb breadcrumbs byline comment comments consent cookie cookies
+disqus gdpr newsletter pager pagination promoted replies reply respond share sharing signup social sponsor sponsored
+subscribe subscription
+""".split())
+# Words that also name layouts ("content-sidebar", "sticky-footer") and parts
+# of an article.  They mark furniture only outside articles, and only on
+# containers with less than half of the page's running text.
+LAYOUT_NAMES = set("""
+banner complementary contentinfo dialog disclaimer footer form header login masthead menu modal nav navbar navigation
+notice notification overlay paywall popup privacy promo promotion recommended related search sidebar toolbar topbar
 """.split())
 READER_NAMES = {"comment", "comments", "disqus", "replies", "reply", "respond"}
 
@@ -127,7 +132,12 @@ class BlockParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, bool]] = []
+        # Tag, part of the page, whether readers write there, and group.
+        self.open: list[tuple[str, int, bool, int]] = []
+        # Containers with layout names, and articles: the group around each,
+        # and whether it is an article.  The first is the page.
+        self.groups: list[tuple[int, bool]] = [(0, False)]
+        self.group_of: list[int] = []
         self.text: list[str] = []
         self.linked = self.in_link = self.skipped = 0
         self.heading = False
@@ -140,6 +150,7 @@ class BlockParser(HTMLParser):
         words = "".join(self.text).split()
         if words:
             self.blocks.append(Block(" ".join(words), len(words), self.linked, self.part, self.heading))
+            self.group_of.append(self.open[-1][3] if self.open else 0)
         self.text, self.linked = [], 0
 
     def _close(self, tag: str) -> None:
@@ -163,32 +174,55 @@ class BlockParser(HTMLParser):
         self._end_block()
         self.in_link, self.heading = 0, bool(re.fullmatch("h[1-6]", tag))
         if tag in CONTAINERS:
-            part, readers = self._part_of(tag, attrs)
-            self.open.append((tag, part, readers))
+            self.open.append((tag, *self._place_of(tag, attrs)))
             self.skipped += tag in SKIPPED
 
-    def _part_of(self, tag: str, attrs: list) -> tuple[int, bool]:
-        part, readers = (self.open[-1][1], self.open[-1][2]) if self.open else (0, False)
+    def _place_of(self, tag: str, attrs: list) -> tuple[int, bool, int]:
+        part, readers, group = self.open[-1][1:] if self.open else (0, False, 0)
+        if tag == "body":
+            return 0, readers, group
         names = set()
         for key, value in attrs:
             if key in ("class", "id", "role") and value:
                 for name in value.lower().split():
                     pieces = re.split(r"[-_:]+", name)
-                    # "has-sidebar" tells of the page, not of this container.
-                    if pieces[0] not in ("has", "with", "no", "without"):
+                    # "has-sidebar" and "comments-open" tell of the page, not of this container.
+                    if pieces[0] not in ("has", "with", "no", "without") and pieces[-1] not in ("open", "closed"):
                         names.update((name, pieces[0], pieces[-1]))
             elif key in ("hidden", "aria-hidden") and value != "false":
-                return -1, readers
+                return -1, readers, group
         readers = readers or bool(names & READER_NAMES)
         if readers or tag in PAGE_FURNITURE:
-            return -1, readers
+            return -1, readers, group
         if tag in ("article", "main"):
-            return 1, readers
-        if tag == "body":
-            return 0, readers
-        if names & FURNITURE_NAMES or tag == "header" and part != 1:
-            return -1, readers
-        return part, readers
+            return 1, readers, self._new_group(group, True)
+        in_article = self.groups[group][1]
+        if names & FURNITURE_NAMES or tag == "header" and not in_article:
+            return -1, readers, group
+        if part == -1 or not names & LAYOUT_NAMES:
+            return part, readers, group
+        if in_article:
+            # The header of an article holds its headline; the rest is classified by its words and links.
+            return part if names & LAYOUT_NAMES == {"header"} else 0, readers, group
+        return part, readers, self._new_group(group, False)
+
+    def _new_group(self, around: int, article: bool) -> int:
+        self.groups.append((around, article))
+        return len(self.groups) - 1
+
+    def _placed_blocks(self) -> list[Block]:
+        """The blocks, with those in small containers of layout names as
+        furniture."""
+        running = [0] * len(self.groups)
+        for block, group in zip(self.blocks, self.group_of):
+            if block.part != -1:
+                running[group] += max(0, block.words - block.linked)
+        for group in range(len(self.groups) - 1, 0, -1):
+            running[self.groups[group][0]] += running[group]
+        furniture = [False]
+        for group, (around, article) in enumerate(self.groups[1:], 1):
+            furniture.append(not article and (furniture[around] or 2 * running[group] < running[0]))
+        return [b._replace(part=-1) if furniture[g] else b for b, g in zip(self.blocks, self.group_of)]
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -214,7 +248,7 @@ class BlockParser(HTMLParser):
         parser.feed(html)
         parser.close()
         parser._end_block()
-        return parser.blocks
+        return parser._placed_blocks()
 
 
 def features(blocks: list[Block]) -> np.ndarray:

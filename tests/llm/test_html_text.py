@@ -30,6 +30,22 @@ def test_head_without_end_tag():
     assert main_text(f"<head><meta charset=utf-8><title>Bridge</title>{FIRST}") == TEXT.split("\n\n")[1]
 
 
+def test_layout_names_do_not_exclude_an_article():
+    built = PAGE.replace("<h1>", '<div class="entry-header"><h1>').replace("</h1>", "</h1></div>")
+    built = built.replace("<p>", '<div class="elementor-widget"><p>').replace("</p>", "</p></div>")
+    assert main_text(built) == TEXT
+    assert main_text(PAGE.replace("<article>", '<article class="post comments-open">')) == TEXT
+
+
+def test_layout_names_outside_articles():
+    side = "<p>This page is run by three friends who like old bridges, long walks and the quiet hills around the valley.</p>"
+    page = (f'<div class="content-sidebar"><div class="entry"><p>{FIRST}</p><p>{SECOND}</p></div>'
+            f'<div class="left-sidebar">{side}</div></div>')
+    assert main_text(page).split("\n\n") == TEXT.split("\n\n")[1:]
+    widgets = "".join(f'<div class="elementor-widget"><p>{text}</p></div>' for text in (FIRST, SECOND))
+    assert main_text(widgets).split("\n\n") == TEXT.split("\n\n")[1:]
+
+
 def test_unmarked_page_is_classified_by_its_blocks():
     page = ("<div><a href=1>Home</a></div><div><a href=2>News</a></div><div><a href=3>About</a></div>"
             f"<div>{FIRST}</div><div>{SECOND}</div><div>{FIRST}</div><div><a href=4>Terms</a></div><div><a href=5>Jobs</a></div>")
