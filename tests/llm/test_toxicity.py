@@ -40,6 +40,31 @@ def test_held_out_texts_are_told_apart(spark):
         assert (row.score >= 0.3) == (row.label == 1)
 
 
+def test_training_finds_words_that_are_toxic_only_together(spark):
+    # Made-up words: "dulmit" is toxic only beside "orvish", which half of all texts hold.
+    rng = random.Random(3)
+    rows = []
+    for k in range(3000):
+        words = rng.choices(["tree", "house", "river", "walks"], k=8) + ["orvish"] * (k % 2)
+        words += ["dulmit"] * (k % 30 in (0, 1)) + ["zurfling"] * (k % 30 in (4, 5, 6, 7))
+        rows.append((" ".join(words), int(k % 30 in (1, 4, 5, 6, 7))))
+    model = toxicity.train(spark.createDataFrame(rows, "text string, label int"))
+    texts = ["tree dulmit river", "tree orvish river", "tree dulmit river orvish", "zurfling tree"]
+    scored = spark.createDataFrame([(t,) for t in texts], "text string").select(toxicity.toxicity("text", model).alias("s"))
+    assert [r.s >= 0.3 for r in scored.collect()] == [False, False, True, True]
+
+
+def test_every_telling_word_counts(spark):
+    # 600 made-up insults with different first letters, each in three texts.
+    def name(k: int) -> str:
+        return "".join("bdfgklmnpr"[int(d)] for d in f"{k:03}") + "azu"
+
+    rows = [(f"tree {name(k % 600)} river", 1) for k in range(1800)] + [("tree river", 0)] * 17_000
+    model = toxicity.train(spark.createDataFrame(rows, "text string, label int"))
+    scored = spark.createDataFrame([(f"{name(k)} tree, river",) for k in range(600)], "text string")
+    assert scored.where(toxicity.toxicity("text", model) < 0.3).count() == 0
+
+
 def test_odd_rows_and_labels(spark):
     labelled = made_up_texts(spark, 1).select("text", "label").union(
         spark.createDataFrame([(None, 1), ("tree", None), ("", 0)], "text string, label int"))
