@@ -180,12 +180,16 @@ def fit(present: Incidence, labels: np.ndarray, counts: np.ndarray, terms: np.nd
 
 
 def drawn(labelled: DataFrame, sample: int) -> DataFrame:
-    """About ``sample`` of the labelled rows as ``(text, label, copies)``."""
+    """About ``sample`` of the labelled rows as ``(text, label, copies)``.
+    Equal texts are drawn one by one if another column, such as an id, tells
+    them apart, and come as one row in any case."""
     usable = labelled.where("text is not null and label is not null")
     rows = usable.count()
     if rows > sample:
-        usable = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * sample / rows))
-    return usable.select("text", F.col("label").cast("double").alias("label"), F.lit(1).alias("copies"))
+        # Without the label, so that texts can be drawn before they are joined with labels.
+        row = [F.col(f"`{name}`") for name in usable.columns if name != "label"]
+        usable = usable.where(F.pmod(F.xxhash64(*row), F.lit(1_000_000)) < int(1_000_000 * sample / rows))
+    return usable.groupBy("text", F.col("label").cast("double").alias("label")).agg(F.count("*").alias("copies"))
 
 
 def train(labelled: DataFrame, sample: int = SAMPLE) -> ToxicityModel:

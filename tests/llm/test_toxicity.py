@@ -65,6 +65,13 @@ def test_every_telling_word_counts(spark):
     assert scored.where(toxicity.toxicity("text", model) < 0.3).count() == 0
 
 
+def test_copies_do_not_fill_the_sample(spark):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 'same text', concat('text ', id)) as text", "0 as label")
+    sizes = toxicity.drawn(rows, 3000).selectExpr("count(*) as n", "sum(copies) as rows", "max(copies) as most").first()
+    assert sizes.n < 2300 and 2700 < sizes.rows < 3300 and 850 < sizes.most < 1150
+    assert toxicity.drawn(rows.where("id % 3 = 0").drop("id"), 20_000).count() == 1
+
+
 def test_odd_rows_and_labels(spark):
     labelled = made_up_texts(spark, 1).select("text", "label").union(
         spark.createDataFrame([(None, 1), ("tree", None), ("", 0)], "text string, label int"))
