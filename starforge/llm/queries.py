@@ -14,8 +14,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import (byte_bpe, decontamination, embeddings, html_text, language, quality, simhash,
-                           token_counts, token_files, toxicity)
+from starforge.llm import (byte_bpe, decontamination, embeddings, html_text, language, phrases, quality,
+                           simhash, token_counts, token_files, top_products, toxicity)
 from starforge.session import fresh_work_path
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -24,6 +24,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
 TOXIC_FROM = 0.3
 END_ID = 1
+QUERY_STEP = 50
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -116,3 +117,14 @@ def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: s
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return embeddings.near_duplicates(read_table(spark, tables_dir, "embeddings"))
+
+
+def strongest_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's phrases whose words occur together most against chance."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def highest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vectors of highest inner product with every fiftieth one."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return top_products.top_products(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0))
