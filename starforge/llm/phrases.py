@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from starforge.llm.components import stored
 from starforge.llm.executors import arrow_function
-from starforge.llm.pieces import PieceMemory, resident
+from starforge.llm.pieces import PieceMemory, bounded_slices, resident
 
 LONGEST = 5
 LEAST_COUNT = 100
@@ -93,17 +93,6 @@ class NGrams:
         return self._hash(1, at, length, salt) >> np.uint64(32)
 
 
-def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices of about the same number of words; a longer text is one slice."""
-    ends = np.cumsum(batch.column("words").value_lengths().to_numpy(zero_copy_only=False))
-    row = 0
-    while row < batch.num_rows:
-        before = ends[row - 1] if row else 0
-        stop = max(row + 1, int(np.searchsorted(ends, before + _CHUNK_WORDS, side="right")))
-        yield batch.slice(row, stop - row)
-        row = stop
-
-
 def _in_bitmap(bitmap: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
     slot = fingerprints >> np.uint64(64 - _BITMAP_BITS)
     return (bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
@@ -117,7 +106,7 @@ def frequent_ngrams(words: DataFrame, length: int, least: int, common: np.ndarra
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _chunks(batch):
+            for part in bounded_slices(batch, batch.column("words").value_lengths().to_numpy(zero_copy_only=False), _CHUNK_WORDS):
                 column = part.column("words")
                 grams = NGrams(column.flatten().to_numpy(zero_copy_only=False).view(np.uint64), fingerprint_bits)
                 row = np.repeat(np.arange(part.num_rows), column.value_lengths().to_numpy(zero_copy_only=False))

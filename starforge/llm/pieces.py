@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+
 MAX_PIECES = 1_000_000
 LONGEST_KEPT = 64
 BATCH_BYTES = 4 << 20
@@ -58,3 +61,14 @@ def byte_batches(texts: Iterable[str], max_bytes: int = BATCH_BYTES) -> Iterator
         size += more
     if batch:
         yield batch
+
+
+def bounded_slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose rows' sizes add up to at most ``limit``; a
+    larger row is a slice by itself."""
+    ends, row = np.cumsum(sizes), 0
+    while row < batch.num_rows:
+        before = ends[row - 1] if row else 0
+        stop = max(row + 1, int(np.searchsorted(ends, before + limit, side="right")))
+        yield batch.slice(row, stop - row)
+        row = stop

@@ -14,12 +14,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import (byte_bpe, decontamination, embeddings, html_text, language, phrases, quality,
+from starforge.llm import (alignment, byte_bpe, decontamination, embeddings, html_text, language, phrases, quality,
                            simhash, token_counts, token_files, top_products, toxicity)
 from starforge.session import fresh_work_path
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
 TOXIC_FROM = 0.3
@@ -124,6 +125,12 @@ def strongest_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return phrases.collocations(read_table(spark, tables_dir, "documents"))
 
 
+def tokenizer_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return alignment.align(read_table(spark, tables_dir, "documents"), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir),
+                           tokenizer_file(PIECE_MODEL, tokenizer_dir))
+
+
 def highest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The vectors of highest inner product with every fiftieth one."""
     vectors = read_table(spark, tables_dir, "embeddings")

@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -180,7 +181,7 @@ def _queries(rows: pa.Table, seeds: pa.Table, k: int, scale: float) -> dict[int,
     for batch in rows.sort_by([("size", "ascending"), ("id", "ascending")]).combine_chunks().to_batches():
         for size, part in _by_size(batch):
             queries = TopProducts(part.column("id").to_numpy(), whole_numbers(part.column("vector"), size, scale), k)
-            first = seeds.filter(pa.compute.equal(seeds.column("size"), size)).combine_chunks()
+            first = seeds.filter(pc.equal(seeds.column("size"), size)).combine_chunks()
             if first.num_rows:
                 lengths = first.column("length").to_numpy()
                 vectors = whole_numbers(first.column("vector").combine_chunks(), size, scale)
