@@ -81,4 +81,5 @@ def test_empty_tables(spark):
     table = spark.createDataFrame(made_up_rows()[:60], SCHEMA)
     assert top_products(table.limit(0), table.limit(0)).collect() == []
     assert top_products(table, table.limit(0)).collect() == []
-    assert top_products(table.where(F.col("vec_id") == 50), table).collect() == []
+    found = top_products(table.where(F.col("vec_id") == 50), table).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in found) == [(k, 1, 50) for k in range(60) if k != 50]
