@@ -19,13 +19,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.components import stored
-from starforge.llm.executors import arrow_function
-from starforge.llm.pieces import PieceMemory, bounded_slices, resident
+from starforge.llm.pieces import BATCH_BYTES, PieceMemory, bounded_slices, resident
 
 LONGEST = 5
 LEAST_COUNT = 100
@@ -39,8 +39,8 @@ _BREAK = b"\xff"
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + b".,;:!?\n\x0b\x0c\r",
                          b"abcdefghijklmnopqrstuvwxyz " + _BREAK * 10)
 _BREAK_HASH = 0
-_KNOWN_WORDS = 300_000
-_CHUNK_WORDS = 1 << 20
+_KNOWN_WORDS = 200_000
+_CHUNK_WORDS = 1 << 18
 _BITMAP_BITS = 27
 _BITMAP_PART_BITS = 18
 _RANK_PARTS = 256
@@ -64,6 +64,16 @@ def hash_words(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
 
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in bounded_slices(batch, pc.binary_length(batch.column("text")).to_numpy(), BATCH_BYTES):
+            words = [hash_words(split_words(t)).view(np.int64) for t in part.column("text").to_pylist()]
+            ends = pa.array(np.cumsum([0, *map(len, words)]), pa.int32())
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("lang", "salt", "doc")),
+                                              pa.ListArray.from_arrays(ends, np.concatenate(words))],
+                                             ["lang", "salt", "doc", "words"])
+
+
 class NGrams:
     """Fingerprints of all n-grams of a run of words that hold no break."""
 
@@ -247,13 +257,7 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", longes
                         F.coalesce(F.col(text), F.lit("")).alias("text"))
     texts = texts.withColumns({"salt": F.xxhash64("lang"), "doc": F.xxhash64("lang", "text")})
 
-    @arrow_function("array<long>")
-    def hashed(column: pa.Array) -> pa.Array:
-        parts = [hash_words(split_words(t)).view(np.int64) for t in column.to_pylist()]
-        ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([*parts, np.empty(0, np.int64)]))
-
-    words = stored(texts.select("lang", "salt", "doc", hashed("text").alias("words")), "words")
+    words = stored(texts.mapInArrow(_hashed, "lang string, salt long, doc long, words array<long>"), "words")
     totals = words.groupBy("lang").agg(F.sum(F.size(F.array_remove("words", _BREAK_HASH))).alias("n"))
     found, common = [], None
     for length in range(1, longest + 1):

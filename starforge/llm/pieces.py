@@ -11,23 +11,32 @@ from collections.abc import Callable, Hashable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 
 MAX_PIECES = 1_000_000
 LONGEST_KEPT = 64
 BATCH_BYTES = 4 << 20
 
-_kept: dict[str, tuple[Hashable, object]] = {}
+_kept: dict[str, tuple[Hashable, object, int | None]] = {}
 
 
 def resident(kind: str, key: Hashable, build: Callable[[], object]):
     """The worker process's one object of a kind, built on first use.
 
     Spark reuses Python workers for later tasks, so a tokenizer or a word
-    memory outlives the task that built it.  Another key replaces it.
+    memory outlives the task that built it.  Another key replaces it, and a
+    new object releases those that only earlier stages used.
     """
+    task = TaskContext.get()
+    stage = task.stageId() if task else None
     held = _kept.get(kind)
     if held is None or held[0] != key:
-        held = _kept[kind] = (key, build())
+        held = None
+        for other in [k for k, (_, _, used) in _kept.items() if k == kind or used != stage]:
+            del _kept[other]
+        held = (key, build(), stage)
+    if kind not in _kept or held[2] != stage:
+        _kept[kind] = held[:2] + (stage,)
     return held[1]
 
 
