@@ -2,7 +2,7 @@
 
 Every n-gram has a fingerprint from prefix polynomials over its words'
 hashes, so numpy finds all of a text at once.  Spark adds up the counts of
-fingerprints, each with a pointer to one text that holds the phrase.  Two
+fingerprints, each with a pointer (a short hash) to a text that holds the phrase.  Two
 phrases of equal fingerprint are told apart by a second hash.  Only the
 phrases that turn out frequent are read from the texts, where both hashes
 are checked again.
@@ -42,6 +42,9 @@ _BREAK_HASH = 0
 _KNOWN_WORDS = 200_000
 _CHUNK_WORDS = 1 << 18
 _BITMAP_BITS = 27
+# Random bits don't compress, so what is shuffled holds no more of them than it needs.
+_CHECK_BITS = 24
+_POINTER_BITS = 32
 _BITMAP_PART_BITS = 18
 _RANK_PARTS = 256
 
@@ -100,7 +103,7 @@ class NGrams:
         return self._hash(0, at, length, salt) >> self.kept << self.kept
 
     def checks(self, at: np.ndarray, length: int, salt: np.ndarray) -> np.ndarray:
-        return self._hash(1, at, length, salt) >> np.uint64(32)
+        return self._hash(1, at, length, salt) >> np.uint64(64 - _CHECK_BITS)
 
 
 def _in_bitmap(bitmap: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
@@ -170,9 +173,9 @@ def read_phrases(found: DataFrame, texts: DataFrame, fingerprint_bits: int) -> D
     named = texts.join(wanted.select("doc"), "doc", "left_semi").distinct()
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for part in (p for b in batches for p in bounded_slices(b, pc.binary_length(b.column("text")).to_numpy(), BATCH_BYTES)):
             out = []
-            for row in batch.to_pylist():
+            for row in part.to_pylist():
                 words = split_words(row["text"])
                 grams = NGrams(hash_words(words), fingerprint_bits)
                 salt = np.array([row["salt"]]).view(np.uint64)
@@ -255,7 +258,7 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", longes
     """
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"),
                         F.coalesce(F.col(text), F.lit("")).alias("text"))
-    texts = texts.withColumns({"salt": F.xxhash64("lang"), "doc": F.xxhash64("lang", "text")})
+    texts = texts.withColumns({"salt": F.xxhash64("lang"), "doc": F.shiftrightunsigned(F.xxhash64("lang", "text"), 64 - _POINTER_BITS)})
 
     words = stored(texts.mapInArrow(_hashed, "lang string, salt long, doc long, words array<long>"), "words")
     totals = words.groupBy("lang").agg(F.sum(F.size(F.array_remove("words", _BREAK_HASH))).alias("n"))
