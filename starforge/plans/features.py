@@ -124,10 +124,12 @@ def reviewer_features(reviewers: DataFrame) -> DataFrame:
         "useful", "funny", "cool", "fans", "compliment_note", "compliment_hot")
 
 
-def training_ratings(ratings: DataFrame, reviewers: DataFrame, businesses: DataFrame) -> DataFrame:
+def training_ratings(ratings: DataFrame, reviewers: DataFrame, businesses: DataFrame,
+                     more: tuple[str, ...] = ()) -> DataFrame:
     """Valid ratings, one per review_id, whose user and business are known,
-    with the reviewer feature columns (``average_stars`` among them)."""
-    rated = clean_ratings(ratings, RATING_COLUMNS)
+    with the reviewer feature columns (``average_stars`` among them) and the
+    rating's own columns ``more``."""
+    rated = clean_ratings(ratings, [*RATING_COLUMNS, *more])
     rated = join_dimension(rated, reviewer_features(reviewers), "user_id", "inner", counted=ratings)
     return keep_known(rated, businesses, "business_id", counted=ratings)
 
@@ -144,7 +146,7 @@ def _with_business(base: DataFrame, business_features: DataFrame, businesses: Da
 
 
 def training_features(ratings: DataFrame, reviewers: DataFrame, business_features: DataFrame,
-                      businesses: DataFrame) -> DataFrame:
+                      businesses: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """One row per training rating with reviewer and business columns: the
     rows of :func:`training_table` without the profile columns.
 
@@ -153,9 +155,9 @@ def training_features(ratings: DataFrame, reviewers: DataFrame, business_feature
     on the user id; it changes no rows, because every training rating's user
     has a profile built from those same ratings.
     """
-    out = _with_business(training_ratings(ratings, reviewers, businesses), business_features,
+    out = _with_business(training_ratings(ratings, reviewers, businesses, more), business_features,
                          businesses)
-    return out.select("review_id", "user_id", "business_id", "stars", *REVIEWER_COLUMNS,
+    return out.select("review_id", "user_id", "business_id", "stars", *more, *REVIEWER_COLUMNS,
                       *BUSINESS_COLUMNS)
 
 

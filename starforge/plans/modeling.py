@@ -15,7 +15,7 @@ import logging
 import time
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge import __version__
@@ -23,7 +23,7 @@ from starforge.operators import metrics
 from starforge.plans import features as feat
 from starforge.plans import model as M
 from starforge.plans.outputs import new_output_path
-from starforge.plans.training import Tables, business_features_with
+from starforge.plans.training import Tables, build_training_features, business_features_with
 from starforge.session import fresh_work_path, work_path
 from starforge.sources import sinks
 from starforge.sources.readers import tables_fingerprint
@@ -44,7 +44,7 @@ def default_model_dir(spark: SparkSession, tables_dir: str,
 
 
 def _current_path(spark: SparkSession, tables_dir: str) -> str:
-    return work_path(spark, "models", f"v{__version__}", "current", hashlib.sha256(tables_dir.encode()).hexdigest()[:16])
+    return work_path(spark, "models", f"v{__version__}", "current", hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16])
 
 
 def set_current_model(spark: SparkSession, tables_dir: str, model_dir: str) -> None:
@@ -199,3 +199,37 @@ def model_evaluation(spark: SparkSession, tables_dir: str,
                      settings: M.BoostSettings = M.PRODUCTION) -> DataFrame:
     """Error histogram and RMSE of the job's holdout predictions."""
     return report(rating_prediction_job(spark, tables_dir, settings=settings))
+
+
+def backtest(rows: DataFrame, settings: M.BoostSettings = M.PRODUCTION) -> DataFrame:
+    """``month, n, mean_rmse, rmse`` of a model that has not seen the latest year.
+
+    ``rows`` are training rows with ``rated_at``.  The rows before the latest
+    calendar year are fitted, and each row of that year is predicted.
+    ``mean_rmse`` is the error of always predicting the fitted rows' mean.
+    Without earlier rows the result is empty.
+    """
+    first_day = F.trunc(F.col("rated_at").cast("date"), "year")
+    latest = rows.agg(F.max(first_day)).first()[0]
+    earlier, year = rows.where(first_day < F.lit(latest)), rows.where(first_day == F.lit(latest))
+    mean = earlier.agg(F.avg("stars")).first()[0]
+    if mean is None:
+        return rows.sparkSession.createDataFrame([], "month date, n long, mean_rmse double, rmse double")
+    scored = M.predict(M.fit(earlier, settings), year, ["stars", "rated_at"])
+
+    def error(prediction: Column) -> Column:
+        return F.sqrt(F.avg((F.col("stars") - prediction) * (F.col("stars") - prediction)))
+
+    return (scored.groupBy(F.trunc(F.col("rated_at").cast("date"), "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n"), error(F.lit(mean)).alias("mean_rmse"), error(F.col("prediction")).alias("rmse")))
+
+
+def future_ratings_backtest(spark: SparkSession, tables_dir: str,
+                            settings: M.BoostSettings = M.PRODUCTION) -> DataFrame:
+    """Monthly error on the latest year of a model fitted on earlier years.
+
+    The model is fitted for this report alone: nothing is saved, and scoring
+    keeps its own.
+    """
+    rows = build_training_features(Tables(spark, tables_dir), more=("rated_at",))
+    return backtest(materialize(spark, rows.select("rated_at", "stars", *feat.MODEL_FEATURES), "backtest"), settings)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators import metrics
+from starforge.operators.correlation import pair_correlations
 from starforge.plans import features as feat
 from starforge.plans.outputs import new_output_path
 from starforge.session import fresh_work_path
@@ -36,11 +37,13 @@ def build_training_table(t: Tables, artefacts: feat.FeatureArtefacts | None = No
                                t.businesses)
 
 
-def build_training_features(t: Tables, artefacts: feat.FeatureArtefacts | None = None) -> DataFrame:
-    """The training rows with model features only (no profile columns)."""
+def build_training_features(t: Tables, artefacts: feat.FeatureArtefacts | None = None,
+                            more: tuple[str, ...] = ()) -> DataFrame:
+    """The training rows with model features only (no profile columns), and
+    the rating's own columns ``more``."""
     artefacts = artefacts or feat.compute_artefacts(t.businesses)
     return feat.training_features(t.ratings, t.reviewers, business_features_with(t, artefacts),
-                                  t.businesses)
+                                  t.businesses, more)
 
 
 def user_rating_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,15 +73,16 @@ def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.feature_matrix(build_training_features(Tables(spark, tables_dir)))
 
 
-def training_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write features and labels as two row-aligned CSV folders and read them back."""
+def training_export(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write features and labels as two row-aligned CSV folders, ``features``
+    and ``labels`` below ``output_dir``, and read them back."""
+    output_dir = output_dir or new_output_path(spark, tables_dir, "export")
+    for part in ("features", "labels"):
+        sinks.require_new(spark, f"{output_dir}/{part}")
     staged = fresh_work_path(spark, "stage", "export")
     build_training_features(Tables(spark, tables_dir)).select("review_id", "stars", *feat.MODEL_FEATURES).write.parquet(staged)
     training = spark.read.parquet(staged)
-    return sinks.export_training(
-        spark, training, feat.MODEL_FEATURES,
-        new_output_path(spark, tables_dir, "export", "train_features"),
-        new_output_path(spark, tables_dir, "export", "train_labels"))
+    return sinks.export_training(spark, training, feat.MODEL_FEATURES, f"{output_dir}/features", f"{output_dir}/labels")
 
 
 def mean_baseline_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,6 +94,12 @@ def mean_baseline_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.rmse(scored).select(F.lit(train_mean).cast("double").alias("train_mean"), "n", "rmse")
 
 
+def feature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of every pair of model features, and of each with the
+    stars, to find redundant and telling ones before selection or tuning."""
+    return pair_correlations(build_training_features(Tables(spark, tables_dir)), [*feat.MODEL_FEATURES, "stars"])
+
+
 def feature_null_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per model feature, the rows and NULL values in the training and the
     scoring table before imputation: how much of each feature the model

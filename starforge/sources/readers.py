@@ -67,9 +67,9 @@ def read_source(spark: SparkSession, tables_dir: str, name: str, layout: str = "
         return read_json_lines(spark, path, schema)
     if layout != "csv" or any(isinstance(f.dataType, T.MapType) for f in schema.fields):
         raise ValueError(f"{name} cannot be read as {layout}")
-    # A null mark that no text holds keeps quoted empty texts apart from missing ones.
+    # Quotes inside quoted texts are doubled.  A null mark that no text holds keeps quoted empty texts apart from missing ones.
     raw = (spark.read.option("header", "true").option("mode", "FAILFAST").option("multiLine", "true")
-           .option("nullValue", "\0").csv(path))
+           .option("escape", '"').option("nullValue", "\0").csv(path))
     return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

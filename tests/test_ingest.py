@@ -117,3 +117,40 @@ def test_every_layout_gives_the_same_clean_table(spark, data_root, name, layout)
 def test_maps_have_no_csv_form(spark):
     with pytest.raises(ValueError, match="businesses"):
         ingestion.ingest_businesses(spark, "unused", "csv")
+
+
+def _exports(spark, folder, **texts):
+    """A complete set of small exports; ``texts`` replaces files by name."""
+    made = {"reviewers": '{"user_id": "u1", "name": ""}\n{"user_id": "u2", "name": null, "elite": "a\\nb"}\n',
+            "businesses": '{"business_id": "b1", "attributes": {}, "hours": {"Monday": "9:0-17:0"}, "latitude": "NaN"}\n',
+            "checkins": '{"business_id": "b1", "time": {"Mon-1": 2}}\n' * 3,
+            "tips": '{"business_id": "b1", "user_id": "u1", "text": "said \\"hi\\""}\n' * 2,
+            "photos": '{"photo_id": "p1", "business_id": "b1", "caption": "Café"}\n',
+            "ratings": 'stars,review_id,user_id,rated_at,business_id\n'
+                       '5.0,r1,"u,""1""",2020-01-01T00:00:00.000,"line\nbreak"\n' * 1
+                       + '5.0,r1,"u,""1""",2020-01-01T00:00:00.000,"line\nbreak"\n,r2,u1,,""\n0.0,r3,u1,,b1\n',
+            "holdout_pairs": "business_id,stars,user_id\nb1,4.0,u1\nb1,4.0,u1\n"} | texts
+    for name, text in made.items():
+        with open(f"{folder}/{name}.{ingestion.EXPORT_LAYOUTS[name]}", "w", newline="") as f:
+            f.write(text)
+    return folder
+
+
+def test_exports_load_with_books_that_balance(spark):
+    """Small exports made up for this test."""
+    out = f"{_out()}/clean"
+    found = {r.source: tuple(r)[1:] for r in ingestion.load_exports(spark, _exports(spark, _out()), out).collect()}
+    assert found == {"reviewers": (2, 0, 0, 2, 20, 1), "businesses": (1, 0, 0, 1, 10, 1), "checkins": (3, 0, 2, 1, 0, 0),
+                     "tips": (2, 0, 1, 1, 2, 0), "photos": (1, 0, 0, 1, 1, 0), "ratings": (4, 2, 1, 1, 0, 0),
+                     "holdout_pairs": (2, 0, 0, 2, 0, 0)}
+    rating = spark.read.parquet(f"{out}/ratings.parquet").first()
+    assert (rating.user_id, rating.business_id, rating.stars) == ('u,"1"', "line\nbreak", 5.0)
+    refused = {r.review_id: (r.business_id, r.reason) for r in spark.read.parquet(f"{out}/quarantine/ratings.parquet").collect()}
+    assert refused == {"r2": ("", "stars_null"), "r3": ("b1", "stars_out_of_range")}
+
+
+def test_broken_exports_fail(spark):
+    with pytest.raises(Exception, match="MALFORMED|Malformed"):
+        ingestion.load_exports(spark, _exports(spark, _out(), tips='{"business_id": "b1"\n'))
+    with pytest.raises(ingest.KeyViolation):
+        ingestion.load_exports(spark, _exports(spark, _out(), photos='{"photo_id": null}\n'))

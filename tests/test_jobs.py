@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from starforge.plans import model as M
-from starforge.plans import modeling, tuning
+from starforge.plans import evaluation, modeling, training, tuning
 from starforge.streaming.scoring import stream_score_pairs
 
 QUICK = M.BoostSettings(max_iter=2, max_depth=2, checkpoint_interval=-1)
@@ -15,8 +17,13 @@ QUICK = M.BoostSettings(max_iter=2, max_depth=2, checkpoint_interval=-1)
 
 @pytest.fixture
 def tables(data_root, tmp_path):
-    """A copy of the small tables that a test may change."""
-    return shutil.copytree(f"{data_root}/sf0.001", tmp_path / "tables").as_posix()
+    """A copy of the small tables that a test may change, though the folder
+    they come from may be read-only."""
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for table in Path(data_root, "sf0.001").iterdir():
+        shutil.copyfile(table, folder / table.name)
+    return folder.as_posix()
 
 
 def test_whole_job_writes_predictions_and_report(spark, tables, tmp_path):
@@ -53,6 +60,18 @@ def test_scoring_keeps_the_trained_model_when_tables_change(spark, tables, monke
     assert sorted(map(tuple, scored.collect()), key=str) == sorted(map(tuple, streamed.collect()), key=str)
 
 
+def test_exports_go_to_given_folders(spark, tables, tmp_path):
+    pairs = spark.read.parquet(f"{tables}/holdout_pairs.parquet").count()
+    assert evaluation.write_predictions(spark, tables, str(tmp_path / "standin")).count() == pairs
+    rows = training.training_export(spark, tables, str(tmp_path / "export")).count()
+    assert spark.read.option("header", "true").csv(str(tmp_path / "standin")).count() == pairs
+    for part in ("features", "labels"):
+        assert spark.read.option("header", "true").csv(str(tmp_path / f"export/{part}")).count() == rows
+    for write, folder in ((evaluation.write_predictions, "standin"), (training.training_export, "export")):
+        with pytest.raises((FileExistsError, AnalysisException)):
+            write(spark, tables, str(tmp_path / folder))
+
+
 def test_tuning_jobs(spark, tables):
     quick = tuning.SELECTION_SETTINGS.with_(max_iter=1, max_depth=1)
     assert tuning.grid_search_tuning(spark, tables, {"max_depth": [1, 2]}, 2, quick).count() == 2
