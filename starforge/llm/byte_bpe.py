@@ -39,9 +39,11 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 _STRETCH = re.compile(r"[^\S\x1c-\x1f]*(?:\S|[\x1c-\x1f])+|[^\S\x1c-\x1f]+")
 
 _NO_RANK = 1 << 60
-# Larger batches share more prefixes; memory is kept apart for stretches and pairs.
-LEARNED_BYTES = 32 << 20
-REMEMBERED = 400_000
+# Larger batches share more prefixes, but are held as lists of stretches.
+LEARNED_BYTES = 16 << 20
+# Memory is kept apart for stretches (two lots of this size) and pairs.
+REMEMBERED_STRETCHES = 150_000
+REMEMBERED_PAIRS = 400_000
 
 
 def read_ranks(lines) -> dict[bytes, int]:
@@ -170,7 +172,7 @@ class Vocabulary:
     def extend(self, data: bytes, last: list[int], stop: int) -> None:
         """Append the entries of the prefixes up to ``stop`` bytes."""
         token_of, apart, longest = self.merged.get, self.apart, self.longest
-        if len(apart) > REMEMBERED:
+        if len(apart) > REMEMBERED_PAIRS:
             apart.clear()
         for end in range(len(last), stop + 1):
             for start in range(end - longest if end > longest else 0, end):
@@ -197,28 +199,32 @@ class TextEncoder:
         self.vocabulary = Vocabulary(ranks)
         self.matches = regex.compile(pattern).findall
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def _learn(self, stretches: set[str]) -> None:
         split = {stretch: [m.encode() for m in self.matches(stretch)] for stretch in stretches}
-        ranks, table, ids = self.vocabulary.ranks, PrefixTable(self.vocabulary), {}
+        ranks, table, coded = self.vocabulary.ranks, PrefixTable(self.vocabulary), {}
         # In sorted order, neighbours share long prefixes and their entries.
         for match in sorted(set().union(*split.values())):
             if match in ranks:
-                ids[match] = [ranks[match]]
+                tokens = [ranks[match]]
             else:
                 table.set(match)
-                ids[match] = table.tokens()
-        coded = {match: array("i", tokens).tobytes() for match, tokens in ids.items()}
+                tokens = table.tokens()
+            coded[match] = array("i", tokens).tobytes()
         for stretch, matches in split.items():
             self.known[stretch] = coded[matches[0]] if len(matches) == 1 else b"".join([coded[m] for m in matches])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [_STRETCH.findall(t) for t in texts]
         present = set().union(*split)
-        if len(self.known) > REMEMBERED:
-            # What these texts repeat is likely to come again.
-            self.known = {s: self.known[s] for s in present & self.known.keys()}
+        if len(self.known) > REMEMBERED_STRETCHES:
+            # What came again since the last time stays, the rest goes the next time.
+            self.known, self.earlier = {}, self.known
         new = present - self.known.keys()
+        again = new & self.earlier.keys()
+        self.known.update((s, self.earlier[s]) for s in again)
+        new -= again
         self._learn(new)
         out = [np.frombuffer(b"".join(map(self.known.__getitem__, s)), dtype=np.int32) for s in split]
         for stretch in new:

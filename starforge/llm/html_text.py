@@ -9,7 +9,7 @@ of labelled blocks below.
 from __future__ import annotations
 
 import re
-from collections import namedtuple
+from collections import Counter, namedtuple
 from html.parser import HTMLParser
 
 import numpy as np
@@ -20,11 +20,16 @@ from pyspark.sql import functions as F
 from starforge.llm.executors import arrow_function
 from starforge.llm.pieces import resident
 
-SKIPPED = {"script", "style", "head", "title", "noscript", "template", "svg", "math", "iframe", "object", "select",
+SKIPPED = {"script", "style", "head", "title", "noscript", "template", "svg", "iframe", "object", "select",
            "textarea", "button", "canvas", "audio", "video", "map"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "ins", "kbd", "label", "mark", "meter", "q", "s", "samp", "small", "span", "strike", "strong", "sub",
-          "sup", "time", "tt", "u", "var", "wbr"}
+          "sup", "time", "tt", "u", "var", "wbr", "nobr", "output", "picture", "ruby", "rb", "rt", "rp", "rtc",
+          "math", "mfrac", "mi", "mn", "mo", "mover", "mpadded", "mphantom", "mroot", "mrow", "ms", "mspace", "msqrt",
+          "mstyle", "msub", "msubsup", "msup", "mtable", "mtd", "mtext", "mtr", "munder", "munderover", "semantics"}
+# Their content is left out, but the text around them goes on.
+SKIPPED_INLINE = {"svg", "button", "annotation", "annotation-xml"}
+SKIPPED |= SKIPPED_INLINE
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Containers whose end also ends what was left open inside them.
 CONTAINERS = {"article", "aside", "body", "div", "fieldset", "figure", "footer", "form", "header", "main", "menu",
@@ -105,6 +110,15 @@ LABELLED = """
 40 0.40 45 0.00 30 0.00  1 0 1
  3 1.00 45 0.00 30 0.00  1 0 1
 10 1.00 12 0.00 50 0.00  1 0 1
+ 5 0.00 48 0.00  4 1.00  1 0 1
+ 9 0.00 30 0.00  3 1.00  1 0 1
+ 2 0.00  2 1.00  1 1.00  1 0 1
+ 4 0.00 50 0.00  3 1.00  1 1 1
+ 1 1.00  1 1.00  1 1.00  1 0 0
+ 2 1.00 40 0.00  2 1.00  1 0 0
+ 2 1.00  1 1.00 35 0.00  1 0 0
+ 1 1.00  0 0.00  1 1.00  1 0 0
+ 3 1.00  2 1.00  0 0.00  1 0 0
  1 1.00  1 1.00  1 1.00 -1 0 0
  5 0.00  8 0.00  4 0.00 -1 0 0
 12 0.00  1 1.00  7 0.00 -1 0 0
@@ -134,6 +148,10 @@ class BlockParser(HTMLParser):
         self.blocks: list[Block] = []
         # Tag, part of the page, whether readers write there, and group.
         self.open: list[tuple[str, int, bool, int]] = []
+        self.open_tags: Counter[str] = Counter()
+        # Where left-out content inside running text starts, and the tags open around it.
+        self.inline_from: int | None = None
+        self.outer_tags: Counter[str] = Counter()
         # Containers with layout names, and articles: the group around each,
         # and whether it is an article.  The first is the page.
         self.groups: list[tuple[int, bool]] = [(0, False)]
@@ -153,14 +171,38 @@ class BlockParser(HTMLParser):
             self.group_of.append(self.open[-1][3] if self.open else 0)
         self.text, self.linked = [], 0
 
+    def _open(self, tag: str, place: tuple[int, bool, int]) -> None:
+        self.open.append((tag, *place))
+        self.open_tags[tag] += 1
+        self.skipped += tag in SKIPPED
+
     def _close(self, tag: str) -> None:
         """End the innermost open container of this name and all inside it."""
-        if any(place[0] == tag for place in self.open):
-            while True:
-                closed = self.open.pop()[0]
-                self.skipped -= closed in SKIPPED
-                if closed == tag:
-                    break
+        closed = None
+        while self.open_tags[tag] and closed != tag:
+            closed = self.open.pop()[0]
+            self.open_tags[closed] -= 1
+            self.skipped -= closed in SKIPPED
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections like ``<![if ...]>`` have no meaning in pages and read as
+        comments, whatever they hold; one that never ends takes the rest."""
+        stop = self.parse_bogus_comment(i)
+        return stop if stop >= 0 else len(self.rawdata)
+
+    def _enter_inline(self, tag: str) -> None:
+        """Leave out an element's content while the text around it goes on."""
+        self.inline_from, self.outer_tags, self.open_tags = len(self.open), self.open_tags, Counter()
+        self._open(tag, self.open[-1][1:] if self.open else (0, False, 0))
+
+    def _end_inline(self, tag: str) -> bool:
+        """Whether an end tag inside such an element is done with; one that
+        ends a container around the element is not."""
+        outer = not self.open_tags[tag] and self.outer_tags[tag] > 0
+        self._close(self.open[self.inline_from][0] if outer else tag)
+        if len(self.open) == self.inline_from:
+            self.inline_from, self.open_tags = None, self.outer_tags
+        return not outer
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "body" or tag not in HEAD_TAGS and self.open and self.open[-1][0] == "head":
@@ -171,11 +213,16 @@ class BlockParser(HTMLParser):
             self.in_link = 1
         if tag in INLINE or tag in VOID and tag != "hr":
             return
+        if self.inline_from is not None:
+            if tag in CONTAINERS:
+                self._open(tag, self.open[-1][1:])
+            return
+        if tag in SKIPPED_INLINE:
+            return self._enter_inline(tag)
         self._end_block()
         self.in_link, self.heading = 0, bool(re.fullmatch("h[1-6]", tag))
         if tag in CONTAINERS:
-            self.open.append((tag, *self._place_of(tag, attrs)))
-            self.skipped += tag in SKIPPED
+            self._open(tag, self._place_of(tag, attrs))
 
     def _place_of(self, tag: str, attrs: list) -> tuple[int, bool, int]:
         part, readers, group = self.open[-1][1:] if self.open else (0, False, 0)
@@ -227,7 +274,7 @@ class BlockParser(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.in_link = 0
-        if tag in INLINE:
+        if tag in INLINE or self.inline_from is not None and self._end_inline(tag):
             return
         self._end_block()
         self.heading = False

@@ -10,12 +10,12 @@ is above what texts of its length in known languages reach.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, field
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ SAMPLE_PER_LANGUAGE = 1000
 UNKNOWN = "und"
 RESULT = "lang string, score double, entropy double, rejected boolean"
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _PAD = " "
 
@@ -187,25 +187,26 @@ class TextScorer:
 
 
 def sample_by_language(labelled: DataFrame, per_language: int) -> DataFrame:
-    """About ``per_language`` rows of each language, chosen by a hash of the
-    text."""
+    """About ``per_language`` rows of each language, chosen by a hash of all
+    their columns.  With an id among them, copies of a text are drawn one by one."""
     sizes = labelled.groupBy("lang").count().toPandas()
     if sizes.empty:
         return labelled
     shares = F.create_map(*chain.from_iterable(
         (F.lit(lang), F.lit(min(1.0, per_language / n))) for lang, n in zip(sizes["lang"], sizes["count"])))
-    return labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000)
+    return labelled.where(F.pmod(F.xxhash64(*labelled.columns), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000)
 
 
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModels:
-    """Models of every language in ``(text, lang)``.
+    """Models of every language in ``(text, lang)``; further columns only tell
+    copies of a text apart when rows are drawn.
 
     They are fitted on about ``per_language`` whole texts of each language;
     a fifth of those only calibrates the rejection limits.
     """
-    usable = labelled.where("text is not null and lang is not null").select("text", "lang")
+    usable = labelled.where("text is not null and lang is not null")
     sample = sample_by_language(usable, per_language).withColumn(
-        "calibrates", F.pmod(F.xxhash64("text", F.lit("calibrate")), F.lit(5)) == 0).cache()
+        "calibrates", F.pmod(F.xxhash64(*usable.columns, F.lit("calibrate")), F.lit(5)) == 0).cache()
     word = F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")
     words = sample.where("not calibrates").select("lang", word).where("word != ''").groupBy("lang", "word").count()
     padded = F.concat(F.lit(_PAD * (ORDER - 1)), F.col("word"), F.lit(_PAD))

@@ -44,7 +44,7 @@ def held_out(doc_id: Column | str = "doc_id") -> Column:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document, learned from the labelled rest."""
     docs = read_table(spark, tables_dir, "documents")
-    models = language.train(docs.where(~held_out()).select("text", "lang"))
+    models = language.train(docs.where(~held_out()).select("doc_id", "text", "lang"))
     found = docs.select("doc_id", held_out().alias("held_out"), language.identify("text", models).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.entropy",
                         "found.rejected")

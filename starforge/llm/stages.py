@@ -30,7 +30,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language the models know; models learn from the
     labelled documents themselves."""
-    models = language.train(docs.where(~held_out()).select("text", "lang"))
+    models = language.train(docs.where(~held_out()).select("doc_id", "text", "lang"))
     return docs.where(~language.identify("text", models).getField("rejected"))
 
 

@@ -94,7 +94,8 @@ class WordTokenizer:
 
     def _encode_word(self, word: str) -> bytes:
         core = word.rstrip(self.MARKS)
-        if core != word and core.isalpha():
+        # Some capitals become a letter and a mark, which belongs with the marks after it.
+        if core != word and core.isalpha() and core.lower().isalpha():
             return self.known[core] + self.known[word[len(core):]]
         if not word.isalpha() or "Σ" in word:
             return self._whole(word)
@@ -125,7 +126,7 @@ def smallest_type(tokenizer_path: str) -> str:
 
 def token_bytes(spark: SparkSession, text: Column | str, tokenizer_path: str, end_id: int, id_type: str) -> Column:
     """Ids of each text and ``end_id``, as integers of ``id_type`` in a
-    binary value."""
+    binary value; a null text is an empty one."""
     spark.sparkContext.addFile(tokenizer_path)
     name = tokenizer_path.rsplit("/", 1)[-1]
     end = np.array([end_id], dtype=id_type).tobytes()

@@ -60,3 +60,27 @@ def test_broken_and_odd_pages(spark):
     assert texts[0] == texts[1] == texts[4] == ""
     assert texts[5].count("\n\n") == 1999
     assert texts[6] == texts[7] == TEXT
+
+
+def test_malformed_and_deeply_nested_pages():
+    for broken in ("<![foo[bar]]>", "<![ x", "<![CDATA[x]]>"):
+        assert main_text(PAGE.replace("<h1>", broken + "<h1>" if broken.endswith(">") else "<h1>") + broken) == TEXT
+    assert main_text("<div>" * 100_000 + "</span></p></section>" * 100_000 + FIRST) == TEXT.split("\n\n")[1]
+
+
+def test_formulas_and_inline_parts_stay_in_their_paragraph():
+    for part, text in (("<math><mi>x</mi><mo>+</mo><mn>1</mn></math>", "x+1"), ("<ruby>漢<rt>kan</rt></ruby>", "漢kan"),
+                       ("<nobr>so</nobr>", "so"), ("<svg><g><title>no</title></g></svg>", ""),
+                       ("<button><div>no</div><p>no</p></button>", ""), ("<button>no", "")):
+        page = PAGE.replace("old stone bridge", f"old{part} stone bridge" if part != "<button>no" else "old stone bridge")
+        assert main_text(page) == TEXT.replace("old stone", f"old{text} stone")
+    # A container's end also ends a button left open inside it.
+    assert main_text(PAGE.replace("</p></div></article>", "</p><button>no</div></article>")) == TEXT
+
+
+def test_short_paragraphs_stay_and_menus_go_within_articles():
+    tags = "<p>It will cost nine million.</p><p><a href='/t'>Bridges</a> <a href='/u'>Valley</a></p></article>"
+    assert "It will cost nine million." in main_text(PAGE.replace("</article>", tags))
+    menu = "<ul><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li><li><a href='/s'>Sport</a></li></ul>"
+    assert main_text(PAGE.replace("<article>", f"<article>{menu}")) == TEXT
+    assert main_text(PAGE.replace("<article>", f"<main>{menu}<article>").replace("</article>", "</article></main>")) == TEXT

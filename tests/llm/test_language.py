@@ -50,14 +50,22 @@ def test_unseen_texts_get_their_language(spark, models):
 
 
 def test_texts_without_letters_and_strange_ones_are_rejected(spark, models):
-    texts = [None, "", "123 456 !?", "жзщ йцук фывапролдж ячсмитьбю " * 20]
+    texts = [None, "", "123 456 !?", "½ ² ①", "жзщ йцук фывапролдж ячсмитьбю " * 20]
     found = spark.createDataFrame(list(enumerate(texts)), "k int, text string").select("k", language.identify("text", models).alias("f"))
     for row in found.collect():
         assert row.f.rejected and 0 <= row.f.score <= 1
-        assert (row.f.lang == language.UNKNOWN) == (row.k < 3)
+        assert (row.f.lang == language.UNKNOWN) == (row.k < 4)
 
 
 def test_nothing_to_learn_from(spark):
     none = language.train(spark.createDataFrame([], "text string, lang string"))
     row = spark.createDataFrame([("some text",)], "text string").select(language.identify("text", none).alias("f")).first()
     assert row.f.lang == language.UNKNOWN
+
+
+def test_copies_do_not_fill_the_sample(spark):
+    """One text in a third of the rows is drawn no more often than others."""
+    rows = spark.range(30_000).selectExpr("id as doc_id", "if(id % 3 = 0, 'the same text', concat('text ', id)) as text", "'aa' as lang")
+    for seed in ("", "x", "yy"):
+        drawn = language.sample_by_language(rows.selectExpr("doc_id", f"concat(text, '{seed}') as text", "lang"), 900)
+        assert 700 < drawn.count() < 1100

@@ -49,8 +49,8 @@ def test_word_ids_equal_the_library(words):
     for text in ODD_TEXTS:
         assert np.frombuffer(tokenizer.encode(text), "<u4").tolist() == words.encode(text, add_special_tokens=False).ids, text[:30]
 
-    @settings(max_examples=150, deadline=None)
-    @given(any_text)
+    @settings(max_examples=250, deadline=None)
+    @given(any_text | st.text("aİKß.,!)\u0307 ", max_size=12))
     def same(text):
         assert np.frombuffer(tokenizer.encode(text), "<u4").tolist() == words.encode(text, add_special_tokens=False).ids
 
