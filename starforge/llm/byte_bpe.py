@@ -40,7 +40,8 @@ _STRETCH = re.compile(r"[^\S\x1c-\x1f]*(?:\S|[\x1c-\x1f])+|[^\S\x1c-\x1f]+")
 
 _NO_RANK = 1 << 60
 # Larger batches share more prefixes, but are held as lists of stretches.
-LEARNED_BYTES = 16 << 20
+LEARNED_BYTES = 12 << 20
+DECODED_ROWS = 1024
 # Memory is kept apart for stretches (two lots of this size) and pairs.
 REMEMBERED_STRETCHES = 150_000
 REMEMBERED_PAIRS = 400_000
@@ -255,8 +256,9 @@ def encode(spark: SparkSession, text: Column | str, ranks_path: str) -> Column:
     @arrow_function("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
         encoder = resident("byte_bpe_encoder", name, lambda: TextEncoder(_ranks(name)))
-        batches = byte_batches((t or "" for t in texts.to_pylist()), LEARNED_BYTES)
-        return _as_lists([ids for batch in batches for ids in encoder.encode(batch)])
+        pa.default_memory_pool().release_unused()
+        batches = byte_batches((t.as_py() or "" for t in texts), LEARNED_BYTES)
+        return pa.concat_arrays([_as_lists([]), *(_as_lists(encoder.encode(batch)) for batch in batches)])
 
     # Columns made from the ids would otherwise each encode the text again.
     return token_ids.asNondeterministic()(text)
@@ -271,8 +273,13 @@ def decode(spark: SparkSession, ids: Column | str, ranks_path: str) -> Column:
     def text_bytes(lists: pa.Array) -> pa.Array:
         token = resident("byte_bpe_decoder", name,
                          lambda: {rank: data for data, rank in _ranks(name).items()}).__getitem__
-        ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
-        ids = lists.flatten().to_numpy(zero_copy_only=False)
-        return pa.array([b"".join(map(token, part.tolist())) for part in np.split(ids, ends)[:-1]], pa.binary())
+        pa.default_memory_pool().release_unused()
+        parts = [pa.array([], pa.binary())]
+        for at in range(0, len(lists), DECODED_ROWS):
+            part = lists.slice(at, DECODED_ROWS)
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False))
+            ids = part.flatten().to_numpy(zero_copy_only=False)
+            parts.append(pa.array([b"".join(map(token, own.tolist())) for own in np.split(ids, ends)[:-1]], pa.binary()))
+        return pa.concat_arrays(parts)
 
     return text_bytes(ids)
