@@ -40,11 +40,11 @@ _STRETCH = re.compile(r"[^\S\x1c-\x1f]*(?:\S|[\x1c-\x1f])+|[^\S\x1c-\x1f]+")
 
 _NO_RANK = 1 << 60
 # Larger batches share more prefixes, but are held as lists of stretches.
-LEARNED_BYTES = 12 << 20
+LEARNED_BYTES = 8 << 20
 DECODED_ROWS = 1024
 # Memory is kept apart for stretches (two lots of this size) and pairs.
 REMEMBERED_STRETCHES = 150_000
-REMEMBERED_PAIRS = 400_000
+REMEMBERED_PAIRS = 300_000
 
 
 def read_ranks(lines) -> dict[bytes, int]:
