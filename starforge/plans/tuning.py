@@ -2,20 +2,19 @@
 feature selection on holdout RMSE.
 
 Both stage their input table once in the shared work folder, impute it once
-with training means, and fit many small models; CrossValidator and the
-selection rounds fit candidates in parallel threads, so independent Spark
-jobs share the cluster.
+with training means, and fit many models in parallel threads, so independent
+Spark jobs share the cluster.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ from starforge.plans.training import Tables, business_features_with
 
 # Small default grid and quick trees, so a search finishes in minutes; pass
 # a larger grid (for example max_iter 600..900) for a full search.
-DEFAULT_GRID = {"max_depth": [3, 5], "step_size": [0.1, 0.3], "max_iter": [10]}
+DEFAULT_GRID = {"max_depth": [3, 5], "step_size": [0.1, 0.3], "max_iter": [5, 10]}
 SEARCH_SETTINGS = M.BoostSettings(max_iter=10, max_depth=3, feature_subset_strategy="all",
                                   checkpoint_interval=-1)
 SELECTION_SETTINGS = M.BoostSettings(max_iter=5, max_depth=3, feature_subset_strategy="all",
@@ -58,33 +57,33 @@ def grid_search(train: DataFrame, features: list[str], grid: dict[str, list],
                 base: M.BoostSettings = SEARCH_SETTINGS) -> DataFrame:
     """Mean k-fold MSE of every grid point, best first.
 
-    Folds come from a hash of ``review_id``, so they do not depend on row
-    order or partitioning.
+    ``grid`` names fields of :class:`~starforge.plans.model.BoostSettings`.
+    Boosting adds trees one by one, so the first trees of a large model are
+    the smaller models: per fold and setting only the largest ``max_iter`` is
+    fitted, and its error after each tree gives the others.  Folds come from a
+    hash of ``review_id``, so they do not depend on row order or partitioning.
     """
     spark = train.sparkSession
-    data = train.withColumn("fold", F.pmod(F.xxhash64("review_id"), F.lit(num_folds)).cast("int"))
-    gbt = _gbt(base)
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features_vec"), gbt])
-    names = sorted(grid)
-    params = {"max_depth": gbt.maxDepth, "step_size": gbt.stepSize, "max_iter": gbt.maxIter,
-              "min_instances_per_node": gbt.minInstancesPerNode,
-              "subsampling_rate": gbt.subsamplingRate}
-    builder = ParamGridBuilder()
-    for name in names:
-        builder = builder.addGrid(params[name], grid[name])
-    maps = builder.build()
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=maps,
-                        evaluator=RegressionEvaluator(labelCol="label", metricName="mse"),
-                        foldCol="fold", numFolds=num_folds, parallelism=parallelism, seed=1)
-    fitted = cv.fit(data)
+    sizes = sorted(set(grid.get("max_iter", [base.max_iter])))
+    names = [name for name in sorted(grid) if name != "max_iter"]
+    settings = [base.with_(max_iter=sizes[-1], **dict(zip(names, values))) for values in product(*(grid[n] for n in names))]
+    fold = F.pmod(F.xxhash64("review_id"), F.lit(num_folds)).cast("int")
+    data = VectorAssembler(inputCols=features, outputCol="features_vec").transform(train).select(
+        "label", "features_vec", fold.alias("fold")).persist()
+
+    def errors(trial: tuple[M.BoostSettings, int]) -> list[float]:
+        setting, held = trial
+        model = _gbt(setting).fit(data.where(F.col("fold") != held))
+        return model.evaluateEachIteration(data.where(F.col("fold") == held), "squared")
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        found = list(pool.map(errors, [(s, held) for s in settings for held in range(num_folds)]))
+    data.unpersist()
     rows = []
-    for pmap, mse in zip(maps, fitted.avgMetrics):
-        values = {name: pmap[params[name]] for name in names}
-        rows.append((int(values.get("max_depth", base.max_depth)),
-                     float(values.get("step_size", base.step_size)),
-                     int(values.get("max_iter", base.max_iter)),
-                     int(values.get("min_instances_per_node", base.min_instances_per_node)),
-                     float(values.get("subsampling_rate", base.subsampling_rate)), float(mse)))
+    for k, s in enumerate(settings):
+        folds = found[k * num_folds:(k + 1) * num_folds]
+        rows += [(s.max_depth, float(s.step_size), size, s.min_instances_per_node, float(s.subsampling_rate),
+                  sum(errors[size - 1] for errors in folds) / num_folds) for size in sizes]
     schema = ("max_depth INT, step_size DOUBLE, max_iter INT, min_instances_per_node INT, "
               "subsampling_rate DOUBLE, mean_mse DOUBLE")
     out = spark.createDataFrame(rows, schema)
