@@ -15,14 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SUMS = ["n", "sum_a", "square_a", "product"]
+SUMS = ["n", "sum_a", "sum_b", "square_a", "square_b", "product"]
+EXTREMES = ["low_a", "high_a", "low_b", "high_b"]
 
 
 class PairMoments:
     """Moments of every ordered pair of columns over rows that hold both."""
 
     def __init__(self, columns: int):
-        self.sums = np.zeros((len(SUMS), columns, columns))
+        # Counts, sums, sums of squares (both of the first column) and products.
+        self.sums = np.zeros((4, columns, columns))
         self.low = np.full((columns, columns), np.inf)
         self.high = np.full((columns, columns), -np.inf)
 
@@ -61,22 +63,22 @@ def pair_correlations(rows: DataFrame, columns: list[str], digits: int = 6) -> D
         total = PairMoments(len(columns))
         for batch in batches:
             total.add(np.column_stack([c.to_numpy(zero_copy_only=False).astype(np.float64) for c in batch.columns]), centre)
-        a, b = np.indices(total.low.shape).reshape(2, -1)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (a, b, *(s.ravel() for s in (*total.sums, total.low, total.high)))],
-                                         ["a", "b", *SUMS, "low", "high"])
+        count, sums, squares, products = total.sums
+        both = [count, sums, sums.T, squares, squares.T, products, total.low, total.high, total.low.T, total.high.T]
+        a, b = np.triu_indices(len(columns), 1)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (a, b, *(m[a, b] for m in both))], ["a", "b", *SUMS, *EXTREMES])
 
-    schema = "a long, b long, " + ", ".join(f"{name} double" for name in [*SUMS, "low", "high"])
+    schema = "a long, b long, " + ", ".join(f"{name} double" for name in [*SUMS, *EXTREMES])
     merged = (values.mapInArrow(moments, schema).groupBy("a", "b")
-              .agg(*[F.sum(c).alias(c) for c in SUMS], F.min("low").alias("low"), F.max("high").alias("high")))
-    other = merged.select(F.col("a").alias("b"), F.col("b").alias("a"), F.col("sum_a").alias("sum_b"),
-                          F.col("square_a").alias("square_b"), F.col("low").alias("low_b"), F.col("high").alias("high_b"))
+              .agg(*[F.sum(c).alias(c) for c in SUMS],
+                   *[(F.min if c.startswith("low") else F.max)(c).alias(c) for c in EXTREMES]))
     names = rows.sparkSession.createDataFrame(
         [(a, b, columns[a], columns[b]) for a, b in combinations(range(len(columns)), 2)],
         "a long, b long, feature_a string, feature_b string")
-    both = names.join(merged, ["a", "b"], "left").join(other, ["a", "b"], "left")
+    both = names.join(merged, ["a", "b"], "left")
     n, spread = F.col("n"), lambda s: F.col(f"square_{s}") - F.col(f"sum_{s}") * F.col(f"sum_{s}") / F.col("n")
     together = F.col("product") - F.col("sum_a") * F.col("sum_b") / n
-    varied = (F.col("low") < F.col("high")) & (F.col("low_b") < F.col("high_b"))
+    varied = (F.col("low_a") < F.col("high_a")) & (F.col("low_b") < F.col("high_b"))
     r = together / F.sqrt(spread("a")) / F.sqrt(spread("b"))
     return both.select("feature_a", "feature_b", F.coalesce(n, F.lit(0)).cast("long").alias("n"),
                        F.when(varied, F.round(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)), digits)).alias("correlation"))
