@@ -23,11 +23,6 @@ def checkin_slots(checkins: DataFrame) -> DataFrame:
             .agg(F.max(F.coalesce(F.size("time"), F.lit(0))).cast("bigint").alias("checkin_slots")))
 
 
-def row_counts(facts: DataFrame, name: str, key: str = "business_id") -> DataFrame:
-    """``(key, name)``: number of rows per key, every row counted."""
-    return facts.groupBy(key).agg(F.count(F.lit(1)).alias(name))
-
-
 def tip_photo_counts(tips: DataFrame, photos: DataFrame) -> DataFrame:
     """Tips and photos per business id found in either table.
 
