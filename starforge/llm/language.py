@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,7 @@ from starforge.llm.pieces import MAX_PIECES, byte_batches, resident
 
 ORDER = 4
 SAMPLE_PER_LANGUAGE = 1000
+FEWEST_CALIBRATING = 20
 UNKNOWN = "und"
 RESULT = "lang string, score double, entropy double, rejected boolean"
 
@@ -53,14 +55,15 @@ def _gram_hashes(codes: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
 @dataclass
 class LanguageModels:
     """``grams[n]``: sorted hashes of the n-grams; ``share[n]`` and
-    ``backoff[n]``: a row per hash, a column per language."""
+    ``backoff[n]``: a row per hash, a column per language.  ``limits``: the
+    rejection limits, a row per language."""
 
     languages: list[str]
     grams: dict[int, np.ndarray]
     share: dict[int, np.ndarray]
     backoff: dict[int, np.ndarray]
     base: np.ndarray
-    limits: np.ndarray = field(default_factory=lambda: np.full(1, np.inf))
+    limits: np.ndarray = field(default_factory=lambda: np.full((1, 1), np.inf))
 
     def word_costs(self, words: list[str]) -> np.ndarray:
         """Nats needed for each word (a row) in each language (a column)."""
@@ -82,9 +85,10 @@ class LanguageModels:
         row = np.minimum(np.searchsorted(self.grams[n], hashes), len(self.grams[n]) - 1)
         return row, self.grams[n][row] == hashes
 
-    def limit(self, letters: np.ndarray) -> np.ndarray:
+    def limit(self, language: np.ndarray, letters: np.ndarray) -> np.ndarray:
         size = np.log2(np.maximum(letters, 1)).astype(int)
-        return self.limits[np.minimum(size, len(self.limits) - 1)]
+        rows, columns = self.limits.shape
+        return self.limits[np.minimum(language, rows - 1), np.minimum(size, columns - 1)]
 
 
 def kneser_ney(languages: list[str], counts: dict[str, dict[str, int]]) -> LanguageModels:
@@ -183,7 +187,7 @@ class TextScorer:
         return {"lang": [self.models.languages[b] if k else UNKNOWN for b, k in zip(best, known)],
                 "score": np.where(known, 1 / gaps.sum(axis=1), 0.0).tolist(),
                 "entropy": np.where(known, lowest, 0.0).tolist(),
-                "rejected": (~known | (lowest > self.models.limit(letters))).tolist()}
+                "rejected": (~known | (lowest > self.models.limit(best, letters))).tolist()}
 
 
 def sample_by_language(labelled: DataFrame, per_language: int) -> DataFrame:
@@ -222,25 +226,37 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
                               {n: np.ones((1, 1)) for n in range(1, ORDER + 1)}, np.full(1, 0.5))
     models = kneser_ney(languages, {lang: dict(zip(rows["gram"], rows["n"]))
                                     for lang, rows in grams.groupby("lang")})
-    # Calibration texts are a bounded sample too; only two numbers of each return.
+    # Calibration texts are a bounded sample too; only three values of each return.
     held = sample.where("calibrates").select(identify("text", models).alias("found"), F.length("text").alias("size"))
-    models.limits = rejection_limits(held.select("found.entropy", "size").toPandas())
+    models.limits = rejection_limits(held.select("found.lang", "found.entropy", "size").toPandas(), languages)
     sample.unpersist()
     return models
 
 
-def rejection_limits(seen) -> np.ndarray:
-    """Highest acceptable cross-entropy by the binary logarithm of a text's
-    letters: a tenth above the highest seen in texts at least as long, and
-    more for short texts, which vary more."""
+def rejection_limits(seen: pd.DataFrame, languages: list[str]) -> np.ndarray:
+    """Highest acceptable cross-entropy by language and by the binary
+    logarithm of a text's letters.
+
+    It is a tenth above the highest that the language's texts at least as
+    long reach, and more for short texts, which vary more.  Where fewer than
+    ``FEWEST_CALIBRATING`` texts are that long, the limit of the next shorter
+    length holds; a language with fewer texts in all takes the highest of any.
+    """
     seen = seen[seen["entropy"] > 0]
     if seen.empty:
-        return np.full(1, np.inf)
+        return np.full((1, 1), np.inf)
     size = np.log2(np.maximum(seen["size"], 1)).astype(int).to_numpy()
-    highest = np.zeros(size.max() + 1)
-    np.maximum.at(highest, size, seen["entropy"].to_numpy())
-    highest = np.maximum.accumulate(highest[::-1])[::-1]
-    return 1.1 * highest + 4 / np.sqrt(2.0 ** np.arange(len(highest)))
+    at = seen["lang"].map({name: k for k, name in enumerate(languages)}).to_numpy(), size
+    highest = np.zeros((len(languages), size.max() + 1))
+    texts = np.zeros(highest.shape, dtype=int)
+    np.maximum.at(highest, at, seen["entropy"].to_numpy())
+    np.add.at(texts, at, 1)
+    highest = np.maximum.accumulate(highest[:, ::-1], axis=1)[:, ::-1].copy()
+    few = np.cumsum(texts[:, ::-1], axis=1)[:, ::-1] < FEWEST_CALIBRATING
+    highest[few[:, 0], 0] = highest.max()
+    for n in range(1, highest.shape[1]):
+        highest[few[:, n], n] = highest[few[:, n], n - 1]
+    return 1.1 * highest + 4 / np.sqrt(2.0 ** np.arange(highest.shape[1]))
 
 
 def identify(text: Column | str, models: LanguageModels) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from starforge.llm import language
@@ -69,3 +70,11 @@ def test_copies_do_not_fill_the_sample(spark):
     for seed in ("", "x", "yy"):
         drawn = language.sample_by_language(rows.selectExpr("doc_id", f"concat(text, '{seed}') as text", "lang"), 900)
         assert 700 < drawn.count() < 1100
+
+
+def test_limits_follow_each_language():
+    """A language of naturally higher entropy keeps its long texts, and few long texts don't set a limit."""
+    rows = [("aa", 1.0, 100)] * 50 + [("bb", 3.0, 100)] * 50 + [("bb", 2.0, 5000)] * 3 + [("cc", 1.5, 100)] * 2
+    limits = language.rejection_limits(pd.DataFrame(rows, columns=["lang", "entropy", "size"]), ["aa", "bb", "cc"])
+    long = limits[:, -1] - 4 / 2 ** (0.5 * (limits.shape[1] - 1))
+    assert np.allclose(long, [1.1, 3.3, 3.3])
