@@ -7,28 +7,39 @@ so on until only shorter runs than a seed are left.  Tiles may come in any
 order, so passages whose sentences were moved are still covered.  The share
 of the item's words under tiles decides.
 
-Words are compared in lower case, without punctuation.  Items shorter than
-a seed are not searched: such texts occur by chance.
+Words are compared in lower case, without punctuation.  Scripts written
+without spaces count by characters, and their tiles take
+``SEED_CHARACTERS``.  Items shorter than a seed come up by chance inside
+sentences, so they count only where they stand alone, from the start of a
+sentence or line to the end of one; items of a single word are not searched.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.llm.components import stored
 from starforge.llm.executors import arrow_function
 
 SEED_WORDS = 5
+SEED_CHARACTERS = 10
 COVERAGE = 0.5
 BLOCK_BYTES = 16 << 20
 MATCHES = "array<struct<item_id:bigint,coverage:double,longest:int,tiles:int>>"
 
-_WORDS = re.compile(r"\w+")
+# Thai to Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff"
+_CHARACTER = re.compile(f"[{_UNSPACED}]")
+_WORDS = re.compile(f"[^\\W{_UNSPACED}]+|[^\\W]")
+_SENTENCE_ENDS = re.compile(r"[.!?]+(?=\s|$)|[\n\r。！？]+")
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -96,29 +107,53 @@ def greedy_tiles(doc: np.ndarray, item: np.ndarray, shortest: int = SEED_WORDS)
 
 @dataclass
 class BenchmarkIndex:
+    """Benchmark items as word numbers, each with the shortest tile it takes;
+    ``brief`` has those shorter than a seed by their words."""
+
     number: dict[str, int]
-    items: list[tuple[int, np.ndarray]]
+    items: list[tuple[int, np.ndarray, int]]
+    brief: dict[tuple[str, ...], list[int]]
     seeds: np.ndarray
     owners: np.ndarray
 
     @staticmethod
     def build(rows: list[tuple[int, str]]) -> "BenchmarkIndex":
         number: dict[str, int] = {}
-        items = []
+        items, brief = [], {}
         for item_id, text in rows:
-            words = [number.setdefault(w, len(number)) for w in _WORDS.findall((text or "").lower())]
+            words = _WORDS.findall(text.lower())
             if len(words) >= SEED_WORDS:
-                items.append((item_id, np.array(words, dtype=np.int64)))
-        runs = [RollingHash(words).runs(SEED_WORDS) for _, words in items]
+                unspaced = 2 * len(_CHARACTER.findall(text)) > len(words)
+                items.append((item_id, np.array([number.setdefault(w, len(number)) for w in words], dtype=np.int64),
+                              min(SEED_CHARACTERS, len(words)) if unspaced else SEED_WORDS))
+            elif len(words) > 1:
+                brief.setdefault(tuple(words), []).append(item_id)
+        runs = [RollingHash(words).runs(SEED_WORDS) for _, words, _ in items]
         seeds = np.concatenate([*runs, np.empty(0, np.uint64)])
         owners = np.repeat(np.arange(len(items)), [len(r) for r in runs])
         order = np.argsort(seeds, kind="stable")
-        return BenchmarkIndex(number, items, seeds[order], owners[order])
+        return BenchmarkIndex(number, items, brief, seeds[order], owners[order])
 
     def matches(self, text: str, coverage: float) -> list[dict]:
         """Items covered to at least ``coverage`` by tiles of this text."""
+        text = text.lower()
+        return self._tiled(text, coverage) + (self._standing_alone(text) if self.brief else [])
+
+    def _standing_alone(self, text: str) -> list[dict]:
+        words, edges = [], {0}
+        for sentence in _SENTENCE_ENDS.split(text):
+            words += _WORDS.findall(sentence)
+            edges.add(len(words))
+        found = {}
+        for start in edges:
+            for size in range(2, SEED_WORDS):
+                if start + size in edges:
+                    found |= dict.fromkeys(self.brief.get(tuple(words[start:start + size]), ()), size)
+        return [{"item_id": item_id, "coverage": 1.0, "longest": size, "tiles": 1} for item_id, size in sorted(found.items())]
+
+    def _tiled(self, text: str, coverage: float) -> list[dict]:
         get = self.number.get
-        doc = np.array([get(w, -1) for w in _WORDS.findall(text.lower())], dtype=np.int64)
+        doc = np.array([get(w, -1) for w in _WORDS.findall(text)], dtype=np.int64)
         # Only stretches of benchmark words as long as a seed can match.
         unknown = np.flatnonzero(np.concatenate([[True], doc < 0, [True]]))
         long = np.flatnonzero(np.diff(unknown) > SEED_WORDS)
@@ -132,36 +167,54 @@ class BenchmarkIndex:
         owners = {int(o) for a, b in set(zip(first[last > first], last[last > first])) for o in self.owners[a:b]}
         found = []
         for owner in sorted(owners):
-            item_id, item = self.items[owner]
-            tiles = greedy_tiles(doc, item)
+            item_id, item, shortest = self.items[owner]
+            tiles = greedy_tiles(doc, item, shortest)
             covered = sum(t[2] for t in tiles) / len(item)
-            if covered >= coverage:
+            if tiles and covered >= coverage:
                 found.append({"item_id": item_id, "coverage": covered, "longest": tiles[0][2], "tiles": len(tiles)})
         return found
 
 
-def benchmark_matches(text: Column | str, benchmark: DataFrame, coverage: float = COVERAGE,
-                      id_col: str = "item_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> Column:
-    """Benchmark items found in each text, as an array of structs.
+def item_matches(text: Column | str, index: BenchmarkIndex, coverage: float = COVERAGE) -> Column:
+    """Indexed items found in each text, as an array of structs; none in a null text."""
+    @arrow_function(MATCHES)
+    def found(texts: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64()),
+                                   ("longest", pa.int32()), ("tiles", pa.int32())]))
+        return pa.array([index.matches(t, coverage) if t else [] for t in texts.to_pylist()], kind)
 
-    The benchmark goes to the executors in blocks of about ``block_bytes``
-    of text, so its size has no limit; each block adds one pass of the
-    documents' words.  A null text has no matches.
-    """
-    items = benchmark.select(F.col(id_col).cast("long").alias("item_id"), F.col(text_col).alias("text")).where(
-        "text is not null")
+    return found(text)
+
+
+def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[int, Iterator[BenchmarkIndex]]:
+    """How many blocks of about ``block_bytes`` of text the benchmark
+    ``(item_id, text)`` makes, and their indexes, each fetched when asked for."""
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // block_bytes))
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    return blocks, (BenchmarkIndex.build([tuple(r) for r in items.where(part == b).collect()]) for b in range(blocks))
 
-    def block_column(index: BenchmarkIndex) -> Column:
-        @arrow_function(MATCHES)
-        def found(texts: pa.Array) -> pa.Array:
-            kind = pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64()),
-                                       ("longest", pa.int32()), ("tiles", pa.int32())]))
-            return pa.array([index.matches(t, coverage) if t else [] for t in texts.to_pylist()], kind)
 
-        return found(text)
+def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``doc_id`` with a row for each benchmark item found in its text.
 
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    return F.concat(*[block_column(BenchmarkIndex.build([tuple(r) for r in items.where(part == b).collect()]))
-                      for b in range(blocks)])
+    A benchmark of more than one block takes a pass of the documents for
+    each.  A pass is written before the next block is fetched, so driver and
+    executors hold one block at a time.
+    """
+    blocks, indexes = benchmark_blocks(benchmark, block_bytes)
+    passes = (docs.select("doc_id", F.inline(item_matches("text", index, coverage))) for index in indexes)
+    return next(passes) if blocks == 1 else reduce(DataFrame.unionByName, (stored(p, "leaks") for p in passes))
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE,
+                  block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Documents in which no benchmark item is found, with all their columns.
+    Blocks are handled as in :func:`leaks`; each pass reads what is left."""
+    blocks, indexes = benchmark_blocks(benchmark, block_bytes)
+    for index in indexes:
+        docs = docs.where(F.size(item_matches("text", index, coverage)) == 0)
+        if blocks > 1:
+            docs = stored(docs, "unleaked")
+    return docs

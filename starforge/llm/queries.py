@@ -76,9 +76,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with how much of each."""
-    found = decontamination.benchmark_matches("text", read_table(spark, tables_dir, "benchmark"))
-    return (read_table(spark, tables_dir, "documents").select("doc_id", found.alias("found"))
-            .select("doc_id", F.inline("found")))
+    return decontamination.leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
 
 
 def quality_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:

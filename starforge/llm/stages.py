@@ -49,11 +49,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = decontamination.benchmark_matches("text", read_table(spark, tables_dir, "benchmark"))
-    return docs.where(F.size(found) == 0)
+    return decontamination.without_leaks(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of each document."""
-    ids = byte_bpe.encode(spark, "text", tokenizer_file(BYTE_RANKS))
-    return docs.select("doc_id", ids.alias("ids")).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Token ids of each document, and the digest of the text that decoding
+    them gives back."""
+    ranks = tokenizer_file(BYTE_RANKS)
+    coded = docs.select("doc_id", byte_bpe.encode(spark, "text", ranks).alias("ids"))
+    return coded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(byte_bpe.decode(spark, "ids", ranks), 256).alias("decoded_sha256"))

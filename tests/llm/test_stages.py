@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import pytest
@@ -60,7 +61,9 @@ def test_repeated_and_missing_ids(spark, folder):
 def test_whole_pipeline(spark, folder):
     rows = corpus_pipeline.run(spark, folder).collect()
     assert 100 <= len(rows) <= 121
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
     assert all(len(r.ids) == r.n_tokens > 0 for r in rows)
+    assert all(r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest() for r in rows)
 
 
 def test_empty_documents(spark, folder):
