@@ -241,6 +241,8 @@ def rejection_limits(seen: pd.DataFrame, languages: list[str]) -> np.ndarray:
     long reach, and more for short texts, which vary more.  Where fewer than
     ``FEWEST_CALIBRATING`` texts are that long, the limit of the next shorter
     length holds; a language with fewer texts in all takes the highest of any.
+    No limit is below what the texts of any language reach at that length: a
+    sample of one language misses its rarer clean texts.
     """
     seen = seen[seen["entropy"] > 0]
     if seen.empty:
@@ -252,11 +254,12 @@ def rejection_limits(seen: pd.DataFrame, languages: list[str]) -> np.ndarray:
     np.maximum.at(highest, at, seen["entropy"].to_numpy())
     np.add.at(texts, at, 1)
     highest = np.maximum.accumulate(highest[:, ::-1], axis=1)[:, ::-1].copy()
+    of_any = highest.max(axis=0)
     few = np.cumsum(texts[:, ::-1], axis=1)[:, ::-1] < FEWEST_CALIBRATING
     highest[few[:, 0], 0] = highest.max()
     for n in range(1, highest.shape[1]):
         highest[few[:, n], n] = highest[few[:, n], n - 1]
-    return 1.1 * highest + 4 / np.sqrt(2.0 ** np.arange(highest.shape[1]))
+    return 1.1 * np.maximum(highest, of_any) + 4 / np.sqrt(2.0 ** np.arange(highest.shape[1]))
 
 
 def identify(text: Column | str, models: LanguageModels) -> Column:

@@ -77,4 +77,4 @@ def test_limits_follow_each_language():
     rows = [("aa", 1.0, 100)] * 50 + [("bb", 3.0, 100)] * 50 + [("bb", 2.0, 5000)] * 3 + [("cc", 1.5, 100)] * 2
     limits = language.rejection_limits(pd.DataFrame(rows, columns=["lang", "entropy", "size"]), ["aa", "bb", "cc"])
     long = limits[:, -1] - 4 / 2 ** (0.5 * (limits.shape[1] - 1))
-    assert np.allclose(long, [1.1, 3.3, 3.3])
+    assert np.allclose(long, [2.2, 3.3, 3.3])
