@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.executors import arrow_function
-from starforge.llm.pieces import MAX_PIECES, byte_batches, resident
+from starforge.llm.pieces import byte_batches, resident
 
 ORDER = 4
 SAMPLE_PER_LANGUAGE = 1000
 FEWEST_CALIBRATING = 20
+REMEMBERED_PIECES = 250_000
 UNKNOWN = "und"
 RESULT = "lang string, score double, entropy double, rejected boolean"
 
@@ -167,7 +168,7 @@ class TextScorer:
     def entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Nats per letter in each language, and the letters of each text."""
         pieces = [t.split() for t in texts]
-        if len(self.row) > MAX_PIECES:
+        if len(self.row) > REMEMBERED_PIECES:
             self._forget()
         new = set().union(*pieces) - self.row.keys()
         if new:
