@@ -63,7 +63,7 @@ def fits_broadcast(df: DataFrame, max_bytes: int | None = None,
 # key counts as hot.  The share bounds the list of hot keys at any size.
 HOT_KEY_ROWS = 1_000_000
 HOT_SHARE = 1e-4
-_SALT, _PIECES = "__salt", "__pieces"
+_SALT, _PIECES, _ROW = "__salt", "__pieces", "__row"
 
 
 def hot_keys(fact: DataFrame, key: str, piece_rows: int = HOT_KEY_ROWS, share: float = HOT_SHARE) -> DataFrame:
@@ -87,6 +87,16 @@ def row_salt(fact: DataFrame, key: str, pieces: Column) -> Column:
     return F.pmod(F.xxhash64(*others), pieces).cast("int") if others else F.lit(0)
 
 
+def numbered(fact: DataFrame) -> DataFrame:
+    """A table as read, with a number of its own in each row.
+
+    Equal rows then differ, so :func:`row_salt` spreads a hot key whose rows
+    all repeat.  Use it directly on a table's rows, before any join: there
+    their order is fixed, so a recomputed task numbers them alike.
+    """
+    return fact.withColumn(_ROW, F.monotonically_increasing_id())
+
+
 def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str, hot: DataFrame) -> DataFrame:
     """Shuffle join with every key in ``hot`` split into its pieces.
 

@@ -20,7 +20,7 @@ from starforge.functions.numeric import or_zero
 from starforge.operators import categories as cat_ops
 from starforge.operators import hours as hours_ops
 from starforge.operators.activity import checkin_slots, tip_photo_counts
-from starforge.operators.joins import join_aggregate, join_dimension, keep_known
+from starforge.operators.joins import join_aggregate, join_dimension, keep_known, numbered
 from starforge.operators.profiles import PROFILE_COLUMNS, user_rating_profile
 from starforge.operators.ratings import clean_ratings
 
@@ -124,14 +124,20 @@ def reviewer_features(reviewers: DataFrame) -> DataFrame:
         "useful", "funny", "cool", "fans", "compliment_note", "compliment_hot")
 
 
+def _known_business_ratings(ratings: DataFrame, businesses: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    return keep_known(clean_ratings(ratings, [*RATING_COLUMNS, *more]), businesses, "business_id", counted=ratings)
+
+
+def _with_reviewer(rated: DataFrame, reviewers: DataFrame, ratings: DataFrame) -> DataFrame:
+    return join_dimension(rated, reviewer_features(reviewers), "user_id", "inner", counted=ratings)
+
+
 def training_ratings(ratings: DataFrame, reviewers: DataFrame, businesses: DataFrame,
                      more: tuple[str, ...] = ()) -> DataFrame:
     """Valid ratings, one per review_id, whose user and business are known,
     with the reviewer feature columns (``average_stars`` among them) and the
     rating's own columns ``more``."""
-    rated = clean_ratings(ratings, [*RATING_COLUMNS, *more])
-    rated = join_dimension(rated, reviewer_features(reviewers), "user_id", "inner", counted=ratings)
-    return keep_known(rated, businesses, "business_id", counted=ratings)
+    return _with_reviewer(_known_business_ratings(ratings, businesses, more), reviewers, ratings)
 
 
 def training_profiles(ratings: DataFrame, reviewers: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -140,9 +146,10 @@ def training_profiles(ratings: DataFrame, reviewers: DataFrame, businesses: Data
     return user_rating_profile(training_ratings(ratings, reviewers, businesses))
 
 
-def _with_business(base: DataFrame, business_features: DataFrame, businesses: DataFrame) -> DataFrame:
+def _with_business(base: DataFrame, business_features: DataFrame, businesses: DataFrame,
+                   ratings: DataFrame) -> DataFrame:
     return join_dimension(base, business_features, "business_id", "inner",
-                          rows_bound=businesses.select("business_id"))
+                          rows_bound=businesses.select("business_id"), counted=ratings)
 
 
 def training_features(ratings: DataFrame, reviewers: DataFrame, business_features: DataFrame,
@@ -153,10 +160,11 @@ def training_features(ratings: DataFrame, reviewers: DataFrame, business_feature
     This is what the model and the feature exports read.  Leaving out the
     profile saves a per-user aggregate and a shuffle of every training row
     on the user id; it changes no rows, because every training rating's user
-    has a profile built from those same ratings.
+    has a profile built from those same ratings.  The join to the business
+    features also drops the ratings of unknown businesses.
     """
-    out = _with_business(training_ratings(ratings, reviewers, businesses, more), business_features,
-                         businesses)
+    rated = _with_reviewer(clean_ratings(ratings, [*RATING_COLUMNS, *more]), reviewers, ratings)
+    out = _with_business(rated, business_features, businesses, ratings)
     return out.select("review_id", "user_id", "business_id", "stars", *more, *REVIEWER_COLUMNS,
                       *BUSINESS_COLUMNS)
 
@@ -166,15 +174,17 @@ def training_table(ratings: DataFrame, reviewers: DataFrame, business_features:
     """One row per training rating with reviewer, business and profile columns.
 
     Inner joins: ratings of unknown users or businesses drop out.  The
-    profile is aggregated per user (partial aggregation) and joined back on
-    the user id, rather than computed with a window, so a very active user
-    never forces all of its rows through one task.  Both branches start
-    from the same training ratings, so the de-duplicating exchange is
-    planned once and reused.
+    profile is aggregated per user (partial aggregation) and joined to the
+    reviewers, so ratings meet both in one join on the user id, before the
+    wide business columns are attached.  Both branches start from the same
+    ratings of known businesses, so the de-duplicating exchange is planned
+    once and reused.
     """
-    base = training_ratings(ratings, reviewers, businesses)
-    out = _with_business(base, business_features, businesses)
-    out = join_aggregate(out, user_rating_profile(base), "user_id", "inner")
+    users = join_aggregate(reviewer_features(reviewers), training_profiles(ratings, reviewers, businesses),
+                           "user_id", "inner")
+    out = join_dimension(_known_business_ratings(ratings, businesses), users, "user_id", "inner",
+                         rows_bound=reviewers.select("user_id"), counted=ratings)
+    out = _with_business(out, business_features, businesses, ratings)
     return out.select("review_id", "user_id", "business_id", "stars", *REVIEWER_COLUMNS,
                       *BUSINESS_COLUMNS, *PROFILE_COLUMNS)
 
@@ -190,6 +200,8 @@ def scoring_table(pairs: DataFrame, reviewers: DataFrame, business_features: Dat
     the size of the business feature table for the broadcast decision.
     """
     out = pairs.select("user_id", "business_id", "stars")
+    if not pairs.isStreaming:
+        out = numbered(out)
     out = join_dimension(out, reviewer_features(reviewers), "user_id", "left", counted=pairs)
     bound = businesses.select("business_id") if businesses is not None else None
     out = join_dimension(out, business_features, "business_id", "left", rows_bound=bound, counted=pairs)

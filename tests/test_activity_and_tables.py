@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from starforge.operators import activity as act
 from starforge.operators import integrity
@@ -103,8 +104,6 @@ def test_unknown_pairs_and_orphans(spark):
 
 
 def test_salted_join_equals_plain_join(spark):
-    from pyspark.sql import functions as F
-
     from starforge.operators.joins import hot_keys, join_dimension, salted_join
     # One key carries most of the fact rows; one fact key has no dimension row.
     fact = spark.range(3000).select(
@@ -126,11 +125,21 @@ def test_salted_join_equals_plain_join(spark):
 
 
 def test_salts_do_not_depend_on_row_order(spark):
-    from pyspark.sql import functions as F
-
     from starforge.operators.joins import row_salt
     fact = spark.range(500).select(F.lit("k").alias("key"), "id")
     there = {r.id: r.salt for r in fact.withColumn("salt", row_salt(fact, "key", F.lit(7))).collect()}
     moved = fact.repartition(5).orderBy(F.desc("id"))
     assert {r.id: r.salt for r in moved.withColumn("salt", row_salt(moved, "key", F.lit(7))).collect()} == there
     assert set(there.values()) == set(range(7))
+
+
+def test_equal_rows_of_a_hot_key_are_spread(spark):
+    """A key whose rows are all equal goes to many pieces, and the join stays the same."""
+    from starforge.operators.joins import hot_keys, numbered, row_salt, salted_join
+
+    fact = spark.range(4000).selectExpr("if(id < 3000, 'hot', string(id)) as key", "1.0D as stars")
+    dim = spark.createDataFrame([("hot", 1), ("3500", 2)], "key string, value int")
+    sizes = numbered(fact).where("key = 'hot'").groupBy(row_salt(numbered(fact), "key", F.lit(6)).alias("piece")).count().collect()
+    assert len(sizes) == 6 and max(r["count"] for r in sizes) < 700
+    joined = salted_join(numbered(fact), dim, "key", "left", hot_keys(fact, "key", 500)).select("key", "stars", "value")
+    assert joined.exceptAll(fact.join(dim, "key", "left")).count() == 0 and joined.count() == 4000

@@ -43,6 +43,11 @@ def test_model_rows_skip_the_profile_shuffle(spark, data_root):
     assert "hashpartitioning(user_id" not in plan
 
 
+def test_model_rows_meet_the_businesses_once(spark, data_root):
+    plan = _plan(training.build_training_features(training.Tables(spark, f"{data_root}/sf0.001")))
+    assert "LeftSemi" not in plan
+
+
 def test_profile_reads_only_the_reviewer_columns_it_uses(spark, data_root):
     plan = _plan(training.user_rating_profile(spark, f"{data_root}/sf0.001"))
     reviewer_scans = [line for line in plan.splitlines()
