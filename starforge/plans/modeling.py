@@ -201,6 +201,13 @@ def model_evaluation(spark: SparkSession, tables_dir: str,
     return report(rating_prediction_job(spark, tables_dir, settings=settings))
 
 
+def ranking_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the current model orders each reviewer's holdout businesses,
+    which recommendations depend on more than on the size of its errors."""
+    scored = _score_holdout(spark, tables_dir, current_model_dir(spark, tables_dir))
+    return metrics.ordering_agreement(materialize(spark, scored, "ranked"))
+
+
 def backtest(rows: DataFrame, settings: M.BoostSettings = M.PRODUCTION) -> DataFrame:
     """``month, n, mean_rmse, rmse`` of a model that has not seen the latest year.
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+import random
+from collections import defaultdict
+from itertools import combinations
 
 import pytest
 from hypothesis import given, settings
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.numeric import snap_toward_integer
 from starforge.operators import metrics
+from tests.conftest import assert_same_rows
 
 PAIRS = [(5.0, 4.5), (3.0, 4.0), (1.0, 3.5), (5.0, 2.0), (1.0, 5.0), (4.0, 4.0)]
 
@@ -65,3 +69,19 @@ def test_quantiles_against_sorted_errors(spark):
         ranks = [i + 1 for i, e in enumerate(errors) if e == r["abs_error"]]
         assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
     assert got[0]["abs_error"] <= got[1]["abs_error"] <= got[2]["abs_error"]
+
+
+def test_ordering_agreement_against_all_pairs(spark):
+    """Few users and businesses, so that rows repeat and predictions tie."""
+    draw = random.Random(2)
+    expected = {(u, b): draw.choice([1.5, 2.5, 2.5004, 2.5005, 4.0]) for u in "uvw" for b in "abcdef"}
+    rows = [(u, b, float(draw.randint(1, 5)), expected[u, b]) for u, b in draw.choices(list(expected), k=150)]
+    rows += [("single", "a", 3.0, 3.0), ("same", "a", 3.0, 3.0), ("same", "a", 5.0, 3.0)]
+    scores = defaultdict(list)
+    for x, y in combinations(rows, 2):
+        if x[0] == y[0] and x[1] != y[1] and x[2] != y[2]:
+            gap = (x[3] - y[3]) * (x[2] - y[2])
+            scores[x[0]].append(1.0 if gap > 0 else 0.5 if gap == 0 else 0.0)
+    frame = spark.createDataFrame(rows, "user_id string, business_id string, stars double, prediction double")
+    assert_same_rows(metrics.ordering_agreement(frame).collect(),
+                     [(u, len(s), sum(s) / len(s)) for u, s in scores.items()])
