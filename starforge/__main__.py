@@ -13,16 +13,16 @@ from __future__ import annotations
 import inspect
 import sys
 
-from starforge.plans import (activity, business, evaluation, history, ingestion, modeling, recommendation, scans,
-                             surroundings, training, tuning)
+from starforge.plans import (activity, business, evaluation, explanation, history, ingestion, modeling, recommendation,
+                             scans, similarity, surroundings, training, tuning)
 from starforge.session import build_session
 from starforge.streaming import activity as stream_activity
 from starforge.streaming import profiles as stream_profiles
 from starforge.streaming import ratings as stream_ratings
 from starforge.streaming import scoring as stream_scoring
 
-_MODULES = (business, activity, ingestion, scans, training, history, surroundings, evaluation, modeling,
-            recommendation, tuning, stream_ratings, stream_activity, stream_profiles, stream_scoring)
+_MODULES = (business, activity, ingestion, scans, training, history, similarity, surroundings, evaluation,
+            modeling, explanation, recommendation, tuning, stream_ratings, stream_activity, stream_profiles, stream_scoring)
 
 
 def jobs() -> dict:
