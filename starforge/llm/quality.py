@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.executors import arrow_function, ship_package
 from starforge.llm.components import stored
-from starforge.llm.executors import arrow_function, ship_package
 from starforge.llm.pieces import PieceMemory, resident
 
 BUCKETS = 10_000
