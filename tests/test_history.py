@@ -23,6 +23,16 @@ def test_equals_adding_up_lower_rows(spark):
         assert_same_rows(sums_before(frame, ["k"], "at", part, ["v"]).collect(), expected)
 
 
+def test_short_histories_stay_whole(spark):
+    """Keys with few rows are not cut into parts, and need no totals of parts."""
+    rows = [("ab"[i % 5 == 0], i % 7, i) for i in range(60)]
+    expected = [(k, at, v, sum(w for l, b, w in rows if l == k and b < at)) for k, at, v in rows]
+    frame = spark.createDataFrame(rows, "k string, at long, v long")
+    cut = F.when(F.col("k") == "a", F.floor(F.col("at") / 2))
+    assert_same_rows(sums_before(frame, ["k"], "at", cut, ["v"], some_whole=True).collect(), expected)
+    assert_same_rows(sums_before(frame, ["k"], "at", None, ["v"]).collect(), expected)
+
+
 def test_the_future_changes_nothing(spark):
     draw = random.Random(4)
     start = datetime(2020, 3, 29)
@@ -39,3 +49,13 @@ def test_the_future_changes_nothing(spark):
     assert whole.where("business_n > 0 and pair_n > 0 and tips > 0").count() > 50
     early = known_before(rated.where(F.col("rated_at") < cut), tips.where(F.col("tip_at") < cut))
     assert_same_rows(early.collect(), whole.where(F.col("rated_at") < cut).collect())
+    for long_history in (20, 50):  # all histories are cut into hours, or some
+        assert_same_rows(known_before(rated, tips, long_history).collect(), whole.collect())
+
+
+def test_rows_move_once_for_businesses_and_once_for_users(spark):
+    rated = spark.range(100).selectExpr("string(id) review_id", "string(id % 7) user_id", "string(id % 5) business_id",
+                                        "timestamp_ntz '2020-01-01' + make_dt_interval(id) rated_at", "double(id % 5 + 1) stars")
+    found = known_before(rated, table(spark, "tips", []))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len([line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "tip_at" not in line]) == 2
