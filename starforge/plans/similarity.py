@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,8 +36,10 @@ BEST = ("block int, slot int, other_block int, other_slot int, similarity double
 
 def deviations(rated: DataFrame) -> DataFrame:
     """``user_id, business_id, deviation``: a reviewer's mean stars for a
-    business, less the mean of all their businesses."""
-    scores = rated.groupBy("user_id", "business_id").agg(F.avg("stars").alias("score"))
+    business, less the mean of all their businesses.
+
+    Rows move once, to their user: scores, means and their join all find them there."""
+    scores = rated.repartition("user_id").groupBy("user_id", "business_id").agg(F.avg("stars").alias("score"))
     means = scores.groupBy("user_id").agg(F.avg("score").alias("mean"))
     return join_aggregate(scores, means, "user_id", "inner").select(
         "user_id", "business_id", (F.col("score") - F.col("mean")).alias("deviation"))
@@ -58,7 +61,13 @@ def placed(moved: DataFrame, least_common: int, block_businesses: int) -> DataFr
 
 def add_products(batch: pa.RecordBatch, sums: np.ndarray, common: np.ndarray) -> None:
     """Add every product of a row's left and right values to the cell of their
-    slots."""
+    slots.  A row of one product has no lists, but the product and its cell."""
+    single = batch.filter(pc.is_valid(batch["product"]))
+    cells = np.divmod(single["cell"].to_numpy(), sums.shape[1])
+    np.add.at(sums, cells, single["product"].to_numpy())
+    np.add.at(common, cells, 1)
+    batch = batch.filter(pc.is_null(batch["product"]))
+
     def lists(name: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         column = batch[name]
         entries = column.flatten()
@@ -147,16 +156,29 @@ def similar(rated: DataFrame, k: int = SIMILAR, least_common: int = LEAST_COMMON
     ship_package()
     moved = materialize(spark, deviations(rated), "deviations")
     places = materialize(spark, placed(moved, least_common, block_businesses), "places")
-    slots = (places.agg(F.max("slot")).first()[0] or 0) + 1
+    slots, blocks = [(most or 0) + 1 for most in places.agg(F.max("slot"), F.max("block")).first()]
 
     entries = join_dimension(moved, places, "business_id", "inner").select(
         "user_id", "block", F.struct("slot", (F.col("deviation") / F.col("length")).alias("value")).alias("entry"))
-    lists = materialize(spark, entries.groupBy("user_id", "block").agg(F.collect_list("entry").alias("left")), "lists")
+    # Both sides of the join read the same rows, dealt by user.
+    lists = entries.repartition("user_id").groupBy("user_id", "block").agg(F.collect_list("entry").alias("left"))
     others = lists.select("user_id", F.col("block").alias("other_block"), F.col("left").alias("right"))
     # A list of one business paired with itself tells nothing.
     pairs = (lists.join(others, "user_id")
-             .where("block < other_block or (block = other_block and size(left) > 1)").drop("user_id"))
-    best = (pairs.repartition("block", "other_block").sortWithinPartitions("block", "other_block")
+             .where("block < other_block or (block = other_block and size(left) > 1)"))
+    # Most reviewers have one business in a block: their product is shorter than both lists.
+    one = (F.size("left") == 1) & (F.size("right") == 1)
+    left, right = F.get("left", F.lit(0)), F.get("right", F.lit(0))
+    cells = slots * slots
+    cell = F.when(one, left["slot"] * slots + right["slot"]).otherwise(0)
+    # One number for the blocks and the cell, as these rows are most of what is moved.
+    pairs = pairs.select(((F.col("block").cast("long") * blocks + F.col("other_block")) * cells + cell).alias("place"),
+                         F.when(one, left["value"] * right["value"]).alias("product"),
+                         F.when(~one, F.struct("left", "right")).alias("lists"))
+    moved_pairs = pairs.repartition(F.expr(f"place div {cells}")).selectExpr(
+        f"int(place div {cells} div {blocks}) block", f"int(place div {cells} % {blocks}) other_block",
+        f"place % {cells} cell", "product", "lists.left", "lists.right")
+    best = (moved_pairs.sortWithinPartitions("block", "other_block")
             .mapInArrow(best_of_blocks(slots, k, least_common), BEST))
 
     ids = places.select("business_id", "block", "slot")
