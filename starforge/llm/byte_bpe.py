@@ -264,6 +264,32 @@ def encode(spark: SparkSession, text: Column | str, ranks_path: str) -> Column:
     return token_ids.asNondeterministic()(text)
 
 
+def round_trip(spark: SparkSession, text: Column | str, ranks_path: str) -> Column:
+    """Token ids of a text column and the bytes that decoding them gives, as
+    ``struct<ids: array<int>, bytes: binary>``; a null text gives none.
+
+    :func:`encode` and :func:`decode` in one worker, so that the ids are not
+    sent to a second one that holds the vocabulary again.
+    """
+    spark.sparkContext.addFile(ranks_path)
+    name = ranks_path.rsplit("/", 1)[-1]
+
+    @arrow_function("struct<ids: array<int>, bytes: binary>")
+    def coded(texts: pa.Array) -> pa.Array:
+        encoder = resident("byte_bpe_encoder", name, lambda: TextEncoder(_ranks(name)))
+        pa.default_memory_pool().release_unused()
+        token = encoder.vocabulary.bytes_of.__getitem__
+        ids, data = [_as_lists([])], [pa.array([], pa.binary())]
+        for batch in byte_batches((t.as_py() or "" for t in texts), LEARNED_BYTES):
+            parts = encoder.encode(batch)
+            ids.append(_as_lists(parts))
+            data.append(pa.array([b"".join(map(token, own.tolist())) for own in parts], pa.binary()))
+        return pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(data)], ["ids", "bytes"])
+
+    # Each column made from the result would otherwise encode the text again.
+    return coded.asNondeterministic()(text)
+
+
 def decode(spark: SparkSession, ids: Column | str, ranks_path: str) -> Column:
     """The bytes that a column of token ids stands for."""
     spark.sparkContext.addFile(ranks_path)

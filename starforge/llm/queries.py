@@ -53,10 +53,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, decode the ids, and give digests of both."""
     ranks = tokenizer_file(BYTE_RANKS, tokenizer_dir)
-    coded = read_table(spark, tables_dir, "documents").select("doc_id", byte_bpe.encode(spark, "text", ranks).alias("ids"))
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
-                        F.sha2(byte_bpe.decode(spark, "ids", ranks), 256).alias("decoded_sha256"))
+    coded = read_table(spark, tables_dir, "documents").select("doc_id", byte_bpe.round_trip(spark, "text", ranks).alias("coded"))
+    return coded.select("doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("coded.ids", ",").cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2("coded.bytes", 256).alias("decoded_sha256"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,6 +56,6 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     """Token ids of each document, and the digest of the text that decoding
     them gives back."""
     ranks = tokenizer_file(BYTE_RANKS)
-    coded = docs.select("doc_id", byte_bpe.encode(spark, "text", ranks).alias("ids"))
-    return coded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
-                        F.sha2(byte_bpe.decode(spark, "ids", ranks), 256).alias("decoded_sha256"))
+    coded = docs.select("doc_id", byte_bpe.round_trip(spark, "text", ranks).alias("coded"))
+    return coded.select("doc_id", "coded.ids", F.size("coded.ids").cast("long").alias("n_tokens"),
+                        F.sha2("coded.bytes", 256).alias("decoded_sha256"))

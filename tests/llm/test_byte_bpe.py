@@ -70,3 +70,13 @@ def test_columns_round_trip_with_odd_rows(spark, library):
         assert row.codes == library.encode_ordinary(row.text or "")
         assert bytes(row.back) == (row.text or "").encode()
     assert coded.limit(0).collect() == []
+
+
+def test_round_trip_takes_one_worker(spark, library):
+    docs = spark.createDataFrame([(t,) for t in [*ODD_TEXTS, None]], "text string")
+    coded = docs.select("text", byte_bpe.round_trip(spark, "text", RANKS).alias("coded")).select("text", "coded.*")
+    for row in coded.collect():
+        assert row.ids == library.encode_ordinary(row.text or "")
+        assert bytes(row.bytes) == (row.text or "").encode()
+    plan = coded.selectExpr("size(ids)", "sha2(bytes, 256)")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
