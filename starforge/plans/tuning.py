@@ -2,22 +2,20 @@
 feature selection on holdout RMSE.
 
 Both stage their input table once in the shared work folder, impute it once
-with training means, and fit many models in parallel threads, so independent
-Spark jobs share the cluster.
+with training means, and grow many models side by side: the same Spark jobs
+serve them all.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 
 from pyspark.ml import Pipeline
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.feature import Imputer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starforge.plans import boosting
 from starforge.plans import features as feat
 from starforge.plans import model as M
 from starforge.plans.modeling import materialize
@@ -43,17 +41,12 @@ def imputed(frame: DataFrame, features: list[str], fit_on: DataFrame | None = No
                       *[F.col(f"filled__{f}").alias(f) for f in features])
 
 
-def _gbt(settings: M.BoostSettings, label: str = "label") -> GBTRegressor:
-    return GBTRegressor(featuresCol="features_vec", labelCol=label, maxIter=settings.max_iter,
-                        maxDepth=settings.max_depth, stepSize=settings.step_size,
-                        minInstancesPerNode=settings.min_instances_per_node,
-                        featureSubsetStrategy=settings.feature_subset_strategy, seed=settings.seed,
-                        subsamplingRate=settings.subsampling_rate, maxBins=settings.max_bins,
-                        checkpointInterval=settings.checkpoint_interval)
+def _of_business(features: list[str]) -> list[str]:
+    return [f for f in features if f in feat.MODEL_FEATURES and f not in feat.REVIEWER_FEATURES]
 
 
 def grid_search(train: DataFrame, features: list[str], grid: dict[str, list],
-                num_folds: int = 5, parallelism: int = 4,
+                num_folds: int = 5, parallelism: int = 32,
                 base: M.BoostSettings = SEARCH_SETTINGS) -> DataFrame:
     """Mean k-fold MSE of every grid point, best first.
 
@@ -62,23 +55,23 @@ def grid_search(train: DataFrame, features: list[str], grid: dict[str, list],
     the smaller models: per fold and setting only the largest ``max_iter`` is
     fitted, and its error after each tree gives the others.  Folds come from a
     hash of ``review_id``, so they do not depend on row order or partitioning.
+    ``parallelism`` models grow side by side.
     """
     spark = train.sparkSession
     sizes = sorted(set(grid.get("max_iter", [base.max_iter])))
     names = [name for name in sorted(grid) if name != "max_iter"]
     settings = [base.with_(max_iter=sizes[-1], **dict(zip(names, values))) for values in product(*(grid[n] for n in names))]
     fold = F.pmod(F.xxhash64("review_id"), F.lit(num_folds)).cast("int")
-    data = VectorAssembler(inputCols=features, outputCol="features_vec").transform(train).select(
-        "label", "features_vec", fold.alias("fold")).persist()
-
-    def errors(trial: tuple[M.BoostSettings, int]) -> list[float]:
-        setting, held = trial
-        model = _gbt(setting).fit(data.where(F.col("fold") != held))
-        return model.evaluateEachIteration(data.where(F.col("fold") == held), "squared")
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        found = list(pool.map(errors, [(s, held) for s in settings for held in range(num_folds)]))
-    data.unpersist()
+    data = train.select("label", *features, fold.alias("fold"))
+    trials = [boosting.Fit(s, list(range(len(features))), held) for s in settings for held in range(num_folds)]
+    errors_of: dict[int, list[float]] = {}
+    for max_bins in sorted({s.max_bins for s in settings}):
+        alike = [k for k, trial in enumerate(trials) if trial.settings.max_bins == max_bins]
+        blocks, cuts = boosting.blocks_of(data, features, _of_business(features), max_bins)
+        errors = boosting.held_errors(blocks, cuts, [trials[k] for k in alike], parallelism)
+        errors_of |= {k: found.tolist() for k, found in zip(alike, errors)}
+        blocks.unpersist()
+    found = [errors_of[k] for k in range(len(trials))]
     rows = []
     for k, s in enumerate(settings):
         folds = found[k * num_folds:(k + 1) * num_folds]
@@ -111,38 +104,34 @@ def grid_search_tuning(spark: SparkSession, tables_dir: str, grid: dict[str, lis
     return grid_search(train, feat.MODEL_FEATURES, grid, num_folds, base=base)
 
 
-def holdout_rmse(train: DataFrame, holdout: DataFrame, features: list[str],
-                 settings: M.BoostSettings = SELECTION_SETTINGS) -> float:
-    """Fit on ``train`` with ``features`` only and return RMSE on ``holdout``."""
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features_vec"),
-                            _gbt(settings)])
-    model = pipe.fit(train)
-    return RegressionEvaluator(labelCol="label", metricName="rmse").evaluate(model.transform(holdout))
-
-
 def forward_selection(train: DataFrame, holdout: DataFrame, candidates: list[str],
-                      settings: M.BoostSettings = SELECTION_SETTINGS, parallelism: int = 8,
+                      settings: M.BoostSettings = SELECTION_SETTINGS, parallelism: int = 64,
                       max_features: int | None = None) -> list[tuple[str, float]]:
     """Greedy forward selection: each round adds the candidate that lowers
     holdout RMSE most; stop when no candidate improves it.
 
-    Returns the chosen features in order with the RMSE after each addition.
+    ``parallelism`` candidates are tried side by side.  Returns the chosen
+    features in order with the RMSE after each addition.
     """
-    chosen: list[tuple[str, float]] = []
+    columns = [*candidates, "label"]
+    train = train.select(*columns, F.lit(0).alias("fold"))
+    both = train.unionByName(holdout.select(*columns, F.lit(1).alias("fold")))
+    blocks, cuts = boosting.blocks_of(both, candidates, _of_business(candidates), settings.max_bins, cuts_from=train)
+    chosen: list[tuple[int, float]] = []
     best = float("inf")
-    remaining = list(candidates)
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        while remaining and (max_features is None or len(chosen) < max_features):
-            current = [f for f, _ in chosen]
-            trials = list(pool.map(lambda f: (holdout_rmse(train, holdout, current + [f], settings), f),
-                                   remaining))
-            score, pick = min(trials, key=lambda x: (x[0], candidates.index(x[1])))
-            if score >= best:
-                break
-            best = score
-            chosen.append((pick, score))
-            remaining.remove(pick)
-    return chosen
+    remaining = list(range(len(candidates)))
+    while remaining and (max_features is None or len(chosen) < max_features):
+        current = [k for k, _ in chosen]
+        trials = [boosting.Fit(settings, [*current, k], held=1) for k in remaining]
+        errors = boosting.held_errors(blocks, cuts, trials, parallelism)
+        score, pick = min((float(found[-1]) ** 0.5, k) for found, k in zip(errors, remaining))
+        if not score < best:
+            break
+        best = score
+        chosen.append((pick, score))
+        remaining.remove(pick)
+    blocks.unpersist()
+    return [(candidates[k], score) for k, score in chosen]
 
 
 def forward_feature_selection(spark: SparkSession, tables_dir: str,
