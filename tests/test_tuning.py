@@ -50,3 +50,18 @@ def test_tree_counts_from_one_fit_equal_separate_fits(spark):
     apart = [row for size in (1, 2, 4) for row in tuning.grid_search(train, ["x", "y"], grid | {"max_iter": [size]}, num_folds=2).collect()]
     assert len(together) == 6 and [r["rank"] for r in together] == [1, 2, 3, 4, 5, 6]
     assert {tuple(r)[:5]: round(r.mean_mse, 9) for r in together} == {tuple(r)[:5]: round(r.mean_mse, 9) for r in apart}
+
+
+def test_all_candidates_share_their_jobs(spark):
+    data = _planted(spark)
+    context = spark.sparkContext
+    context.setJobGroup("selection", "jobs of a selection")
+    try:
+        tuning.forward_selection(data, data, ["noise_a", "signal", "noise_b"], M.BoostSettings(max_iter=5, max_depth=3), max_features=1)
+        selection = len(context.statusTracker().getJobIdsForGroup("selection"))
+        context.setJobGroup("grid", "jobs of a grid search")
+        tuning.grid_search(data, ["signal", "noise_a"], {"max_depth": [2, 3], "step_size": [0.1, 0.3], "max_iter": [5]})
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert selection < 30
+    assert len(context.statusTracker().getJobIdsForGroup("grid")) < 30
